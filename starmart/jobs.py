@@ -417,3 +417,118 @@ def cohort_spend_by_opening_year(spark: SparkSession, location: str) -> DataFram
 def ticket_amount_quantiles_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Approximate ticket amount quantiles per merchant category."""
     return approx.ticket_amount_quantiles_by_category(current_model(spark, location))
+
+
+# --- incremental loads and generated feeds ---------------------------------------------
+
+INCREMENTAL_FACT = (
+    "transaction_id string, account_id string, merchant_id bigint, loaded_at timestamp, txn_day date, "
+    "date_key int, amount decimal(18,2), is_refund boolean, signed_amount decimal(18,2)"
+)
+
+
+def _month_index(ts) -> int:
+    return ts.year * 12 + ts.month - 1
+
+
+def _month_start(index: int):
+    import datetime as dt
+
+    return dt.datetime(index // 12, index % 12 + 1, 1, tzinfo=dt.timezone.utc)
+
+
+def incremental_fact_upsert(spark: SparkSession, location: str, batch_months: int = 6) -> DataFrame:
+    """Merge the feed into a stored transaction table in load-time batches; return the table.
+
+    Batches are cut every ``batch_months`` calendar months of ``loaded_at``
+    and numbered by their first month, so a later run with more deliveries
+    only merges the new batches; batches already merged are skipped.
+    """
+    from starmart.functions.amounts import is_refund_flag, signed_amount
+    from starmart.functions.dates import date_key, parse_iso_date
+    from starmart.plans.upsert import VersionedUpsertTable, loaded_between
+
+    feed = _feed_txns(spark, location)
+    span = feed.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).collect()[0]
+    schema = spark.createDataFrame([], INCREMENTAL_FACT).schema
+    table = VersionedUpsertTable(warehouse_for(spark, location), "incremental_fact", schema)
+    if span["lo"] is None:
+        return table.read()
+    day = parse_iso_date("txn_date")
+    first = _month_index(span["lo"]) // batch_months * batch_months
+    last = _month_index(span["hi"])
+    for start in range(first, last + 1, batch_months):
+        rows = loaded_between(feed, _month_start(start), _month_start(start + batch_months))
+        batch = rows.select(
+            "transaction_id", "account_id", "merchant_id", "loaded_at",
+            day.alias("txn_day"), date_key(day).alias("date_key"), "amount",
+            is_refund_flag("is_refund").alias("is_refund"),
+            signed_amount("amount", "is_refund").alias("signed_amount"),
+        )
+        table.merge(batch, start)
+    return table.read()
+
+
+def inject_feed_defects(spark: SparkSession, location: str, rate: float = 0.02, seed: int = 7) -> DataFrame:
+    """The feed with about ``rate`` of its rows given one defect each."""
+    from starmart.sources.synthetic import inject_defects
+
+    return inject_defects(_feed_txns(spark, location), rate, seed)
+
+
+def generate_feed(spark: SparkSession, location: str, seed: int = 7) -> DataFrame:
+    """A generated transaction feed with as many rows as the feed at ``location``."""
+    from starmart.sources.synthetic import generate_feed as generate
+
+    rows = _feed_txns(spark, location).count()
+    return generate(spark, rows, seed).transactions
+
+
+# --- streams over a landing folder -----------------------------------------------------
+
+def _stream_target(spark: SparkSession, location: str, name: str):
+    from starmart.streaming.feed_stream import StreamTarget
+
+    return StreamTarget.new(warehouse_for(spark, location), name)
+
+
+def stream_feed_to_fact(spark: SparkSession, location: str, landing: str) -> DataFrame:
+    """Append every record landed in ``landing`` to a stored fact; masters come from ``location``."""
+    from starmart.streaming import feed_stream
+
+    feed = read_feed(spark, location)
+    target = _stream_target(spark, location, "fact")
+    return feed_stream.stream_fact_load(spark, landing, feed.accounts, feed.merchants, target)
+
+
+def stream_dedupe_upsert(spark: SparkSession, location: str, landing: str) -> DataFrame:
+    """Keep the latest version of each landed transaction in a stored table."""
+    from starmart.streaming import feed_stream
+
+    return feed_stream.stream_latest_versions(spark, landing, _stream_target(spark, location, "latest"))
+
+
+def stream_exceptions(spark: SparkSession, location: str, landing: str) -> DataFrame:
+    """Store the rule hits of every landed record as it arrives."""
+    from starmart.streaming import feed_stream
+
+    feed = read_feed(spark, location)
+    target = _stream_target(spark, location, "exceptions")
+    return feed_stream.stream_exceptions_load(spark, landing, feed.accounts, feed.merchants, target)
+
+
+def stream_daily_spend(spark: SparkSession, location: str, landing: str) -> DataFrame:
+    """Keep running daily totals of the landed records stored."""
+    from starmart.streaming import feed_stream
+
+    return feed_stream.stream_daily_spend(spark, landing, _stream_target(spark, location, "daily"))
+
+
+def stream_daily_spend_with_watermark(
+    spark: SparkSession, location: str, landing: str, lateness: str = "7 days"
+) -> DataFrame:
+    """Store each day's totals once the day is final; records later than ``lateness`` are dropped."""
+    from starmart.streaming import feed_stream
+
+    target = _stream_target(spark, location, "daily-final")
+    return feed_stream.stream_daily_spend_finalised(spark, landing, target, lateness)
