@@ -251,3 +251,32 @@ def current_exceptions(spark: SparkSession, location: str) -> DataFrame:
     """The exceptions table of the published model (validated on first use)."""
     warehouse, run_id = current_run(spark, location, validated=True)
     return warehouse.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS)
+
+
+def model_from_feed(
+    feed: Feed, min_share: float = DEFAULT_MIN_SHARE, bounds: tuple[int, int] | None = None
+) -> StarModel:
+    """The star model of a feed as lazy DataFrames, without writing anything.
+
+    For ad-hoc analysis and tests; scheduled jobs use the stored model. The
+    dimensions are checkpointed while their keys are numbered, so the model
+    stays consistent however often it is evaluated.
+    """
+    years = bounds or dominant_year_bounds(feed.transactions, min_share)
+    spark = feed.transactions.sparkSession
+    dim_date = build_dim_date(spark, years)
+    dim_account, account_rows = build_dim_account(feed.accounts)
+    dim_merchant, merchant_rows = build_dim_merchant(feed.merchants)
+    fact = build_fact(feed.transactions, dim_account, dim_merchant, account_rows, merchant_rows)
+    date_rows = 0 if years is None else (dt.date(years[1], 12, 31) - dt.date(years[0], 1, 1)).days + 1
+    return StarModel(
+        dim_date=dim_date,
+        dim_account=dim_account,
+        dim_merchant=dim_merchant,
+        fact_transaction=fact,
+        calendar=years,
+        date_rows=date_rows,
+        account_rows=account_rows,
+        merchant_rows=merchant_rows,
+        stg_transactions=schemas.conform(feed.transactions, schemas.STG_TRANSACTIONS),
+    )
