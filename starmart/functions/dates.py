@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,11 +17,16 @@ def parse_iso_date(text: Column | str) -> Column:
 
     Other layouts, unpadded fields, surrounding spaces, impossible days, empty
     text and null all give null, so the row survives with an unknown date.
-    The length test also rejects a trailing line break, which ``$`` would allow.
+
+    The strict pattern parse accepts only ASCII digits, needs two digits for
+    month and day and at least four for the year, and a sign only before a
+    year longer than four digits; with exactly ten characters that leaves
+    four digits, a hyphen, two digits, a hyphen and two digits. The length
+    test is therefore all the shape check needed, and costs far less per row
+    than a regular expression.
     """
     c = _col(text)
-    well_formed = (F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN)
-    return F.when(well_formed, F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(F.length(c) == 10, F.try_to_date(c, ISO_DATE_FORMAT))
 
 
 def date_key(day: Column | str) -> Column:

@@ -14,6 +14,20 @@ BROADCAST_MAX_ROWS = 2_000_000
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned input over at least ``min_partitions`` tasks.
+
+    A feed delivered as a few large unsplittable files is scanned by one task
+    per file; everything written from it inherits that. Inputs that already
+    have enough partitions, as a large feed of many files does, are returned
+    untouched, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def broadcast_if_small(dim: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for a broadcast join only when its known row count is within ``max_rows``."""
     if rows is not None and rows <= max_rows:

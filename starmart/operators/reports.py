@@ -214,13 +214,12 @@ def top_merchants_by_month(
         )
     lo, hi = calendar
     known = merchants.select("merchant_id").where(F.col("merchant_id").isNotNull()).distinct()
-    day = parse_iso_date("txn_date")
+    # The date is parsed once per row; year and month are read from the parsed day.
+    parsed = transactions.join(known, "merchant_id", "left_semi").select(
+        "merchant_id", parse_iso_date("txn_date").alias("d"), signed_amount("amount", "is_refund").alias("s")
+    )
     per_month = (
-        transactions.join(known, "merchant_id", "left_semi")
-        .select(
-            "merchant_id", F.year(day).alias("year"), F.month(day).alias("month"),
-            signed_amount("amount", "is_refund").alias("s"),
-        )
+        parsed.select("merchant_id", F.year("d").alias("year"), F.month("d").alias("month"), "s")
         .where(F.col("year").between(lo, hi))
         .groupBy("year", "month", "merchant_id")
         .agg(F.sum("s").cast(MONEY_SUM).alias("net_revenue"), F.count(F.lit(1)).alias("txn_count"))

@@ -26,6 +26,7 @@ from starmart.operators.dimensions import (
     dominant_year_bounds,
 )
 from starmart.operators.facts import build_fact
+from starmart.operators.keys import spread
 from starmart.operators.quality import STANDARD_RULES, Rule, checked_fact, collect_exceptions, summary_row
 from starmart.sources.feed import Feed, read_feed
 from starmart.sources.warehouse import PUBLISHED, Warehouse, new_run_id, warehouse_for
@@ -105,7 +106,7 @@ def build_star_model(
         if step in done:
             continue
         if step == "stg_transactions":
-            staged = schemas.conform(feed.transactions, schemas.STG_TRANSACTIONS)
+            staged = spread(schemas.conform(feed.transactions, schemas.STG_TRANSACTIONS))
             finish(step, warehouse.write_table(staged, run_id, step))
         elif step == "dim_date":
             years = bounds or dominant_year_bounds(stored("stg_transactions"), min_share)

@@ -41,6 +41,12 @@ def test_parse_iso_date_is_strict(spark):
         ("2024-01-05\n", None),
         ("", None),
         ("N/A", None),
+        ("+024-01-05", None),
+        ("2O24-01-05", None),
+        ("２０２４-01-05", None),
+        ("2024-01-5 ", None),
+        ("2024_01_05", None),
+        ("20240105  ", None),
         (None, None),
     ]
     df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
