@@ -25,7 +25,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    # Hash on each row's position rather than round-robin: rows spread evenly,
+    # even identical copies, without the local sort round-robin needs to stay
+    # repeatable when a task is retried.
+    return df.withColumn("_spread", F.monotonically_increasing_id()).repartition(target, "_spread").drop("_spread")
 
 
 def broadcast_if_small(dim: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -99,16 +99,16 @@ class Warehouse:
 
     def mark(self, run_id: str, step: str, row_count: int, detail: dict | None = None) -> None:
         """Record that ``step`` of the run finished; written after the step's table."""
-        row = (
-            run_id,
-            step,
-            self.location,
-            int(row_count),
-            json.dumps(detail or {}),
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        written_at = dt.datetime.now(dt.timezone.utc)
+        marker = self.spark.range(1).select(
+            F.lit(run_id).alias("run_id"),
+            F.lit(step).alias("step"),
+            F.lit(self.location).alias("location"),
+            F.lit(int(row_count)).cast("bigint").alias("row_count"),
+            F.lit(json.dumps(detail or {})).alias("detail"),
+            F.lit(written_at).cast("timestamp").alias("written_at"),
         )
-        marker = self.spark.createDataFrame([row], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(self._marker_path(run_id, step))
+        marker.write.mode("overwrite").json(self._marker_path(run_id, step))
 
     # --- reading -------------------------------------------------------------
     def _markers(self, pattern: str) -> list:
