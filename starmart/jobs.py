@@ -169,14 +169,14 @@ def _summary_frame(spark: SparkSession, summary: tuple) -> DataFrame:
 
 def validate_star_model(spark: SparkSession, location: str) -> DataFrame:
     """Validate the published model, replace its dq_exceptions and return the run summary."""
-    warehouse, run_id = current_run(spark, location)
+    warehouse, run_id, _ = current_run(spark, location)
     result = nightly.validate_star_model(warehouse, run_id)
     return _summary_frame(spark, result.summary())
 
 
 def validate_append_history(spark: SparkSession, location: str) -> DataFrame:
     """Validate and add this run's exceptions to the kept history; summarise the history."""
-    warehouse, run_id = current_run(spark, location)
+    warehouse, run_id, _ = current_run(spark, location)
     nightly.validate_star_model(warehouse, run_id, keep_history=True)
     return views.dq_rollup_history(warehouse.read_history())
 
@@ -219,7 +219,7 @@ def refresh_restart_after_stop(spark: SparkSession, location: str, stop_after: s
 
 def collect_exceptions(spark: SparkSession, location: str) -> DataFrame:
     """Validate the published model and return the dq_exceptions it wrote."""
-    warehouse, run_id = current_run(spark, location)
+    warehouse, run_id, _ = current_run(spark, location)
     nightly.validate_star_model(warehouse, run_id)
     return warehouse.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS)
 
@@ -279,7 +279,7 @@ def dq_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 def register_reporting_views(spark: SparkSession, location: str) -> DataFrame:
     """Register the model tables and reporting views by name; return each name's row count."""
-    warehouse, run_id = current_run(spark, location, validated=True)
+    warehouse, run_id, _ = current_run(spark, location, validated=True)
     return _register_views(spark, warehouse, run_id)
 
 

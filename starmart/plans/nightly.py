@@ -228,29 +228,33 @@ def nightly_refresh(
     return RefreshResult(build, validation, max_exception_rate)
 
 
-def current_run(spark: SparkSession, location: str, validated: bool = False) -> tuple[Warehouse, str]:
-    """The latest published run for a feed location, refreshing first when there is none.
+def current_run(
+    spark: SparkSession, location: str, validated: bool = False
+) -> tuple[Warehouse, str, dict[str, tuple[int, dict]]]:
+    """The latest published run for a feed location and its steps, refreshing first when there is none.
 
     With ``validated`` the run is also validated when it has no exceptions table yet.
     """
     warehouse = warehouse_for(spark, location)
-    run_id = warehouse.latest_published()
+    run_id, steps = warehouse.latest_published_steps()
     if run_id is None:
         run_id = nightly_refresh(read_feed(spark, location), warehouse).build.run_id
-    elif validated and "dq_exceptions" not in warehouse.steps(run_id):
+        steps = warehouse.steps(run_id)
+    elif validated and "dq_exceptions" not in steps:
         validate_star_model(warehouse, run_id)
-    return warehouse, run_id
+        steps = warehouse.steps(run_id)
+    return warehouse, run_id, steps
 
 
 def current_model(spark: SparkSession, location: str) -> StarModel:
     """The published model for a feed location (built on first use)."""
-    warehouse, run_id = current_run(spark, location)
-    return warehouse.read_model(run_id)
+    warehouse, run_id, steps = current_run(spark, location)
+    return warehouse.read_model(run_id, steps)
 
 
 def current_exceptions(spark: SparkSession, location: str) -> DataFrame:
     """The exceptions table of the published model (validated on first use)."""
-    warehouse, run_id = current_run(spark, location, validated=True)
+    warehouse, run_id, _ = current_run(spark, location, validated=True)
     return warehouse.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS)
 
 

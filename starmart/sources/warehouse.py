@@ -129,6 +129,17 @@ class Warehouse:
         runs = [r["run_id"] for r in self._markers(f"{self.root}/runs/*/_done/{PUBLISHED}")]
         return max(runs) if runs else None
 
+    def latest_published_steps(self) -> tuple[str | None, dict[str, tuple[int, dict]]]:
+        """The most recent published run and its finished steps, from one read of the markers."""
+        rows = self._markers(f"{self.root}/runs/*/_done/*")
+        published = [r["run_id"] for r in rows if r["step"] == PUBLISHED]
+        if not published:
+            return None, {}
+        run_id = max(published)
+        return run_id, {
+            r["step"]: (r["row_count"], json.loads(r["detail"] or "{}")) for r in rows if r["run_id"] == run_id
+        }
+
     def read_table(self, run_id: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.table_path(run_id, name))
 

@@ -58,7 +58,7 @@ def test_stopped_refresh_resumes_to_the_same_end_state(spark, data_dir, fresh_wa
 
 def test_history_keeps_other_runs_and_replaces_a_repeated_run(spark, data_dir, fresh_warehouse):
     location = f"{data_dir}/sf0.001"
-    wh, run_id = nightly.current_run(spark, location)
+    wh, run_id, _ = nightly.current_run(spark, location)
     t1 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     t2 = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
     nightly.validate_star_model(wh, run_id, detected_at=t1, keep_history=True)
