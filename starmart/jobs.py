@@ -27,7 +27,7 @@ from starmart.operators.quality import (
 from starmart.plans import nightly
 from starmart.plans.nightly import current_exceptions, current_model, current_run
 from starmart.plans.views import register_reporting_views as _register_views
-from starmart.sources.feed import read_feed, read_table
+from starmart.sources.feed import feed_fingerprint, read_feed, read_table
 from starmart.sources.warehouse import warehouse_for
 
 DEFAULT_SEGMENT_YEAR = 2024
@@ -156,7 +156,8 @@ def build_fact_transaction(spark: SparkSession, location: str) -> DataFrame:
 def build_star_model(spark: SparkSession, location: str) -> DataFrame:
     """Build and publish the five model tables; return each table's row count."""
     warehouse = warehouse_for(spark, location)
-    result = nightly.build_star_model(read_feed(spark, location), warehouse)
+    inputs = feed_fingerprint(spark, location)
+    result = nightly.build_star_model(read_feed(spark, location), warehouse, inputs=inputs)
     rows = [(name, int(result.row_counts[name])) for name in nightly.BUILD_STEPS]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -184,7 +185,10 @@ def validate_append_history(spark: SparkSession, location: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, location: str, max_exception_rate: float | None = None) -> DataFrame:
     """Rebuild, validate and publish; report the summary and the threshold gate."""
     warehouse = warehouse_for(spark, location)
-    result = nightly.nightly_refresh(read_feed(spark, location), warehouse, max_exception_rate=max_exception_rate)
+    inputs = feed_fingerprint(spark, location)
+    result = nightly.nightly_refresh(
+        read_feed(spark, location), warehouse, max_exception_rate=max_exception_rate, inputs=inputs
+    )
     return spark.createDataFrame(
         [result.summary()],
         "total_fact_rows bigint, total_exceptions bigint, exception_rate double, passed boolean, gate_ok boolean",
@@ -199,13 +203,14 @@ def refresh_restart_after_stop(spark: SparkSession, location: str, stop_after: s
     """
     warehouse = warehouse_for(spark, location)
     feed = read_feed(spark, location)
+    inputs = feed_fingerprint(spark, location)
     run_id = nightly.new_run_id()
     first: list[str] = []
     try:
-        nightly.nightly_refresh(feed, warehouse, run_id=run_id, stop_after=stop_after)
+        nightly.nightly_refresh(feed, warehouse, run_id=run_id, stop_after=stop_after, inputs=inputs)
     except nightly.RefreshStopped:
         first = list(warehouse.steps(run_id))
-    nightly.nightly_refresh(feed, warehouse, run_id=run_id)
+    nightly.nightly_refresh(feed, warehouse, run_id=run_id, inputs=inputs)
     published = warehouse.latest_published() == run_id
     steps = warehouse.steps(run_id)
     rows = [

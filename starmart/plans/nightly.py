@@ -28,7 +28,7 @@ from starmart.operators.dimensions import (
 from starmart.operators.facts import build_fact
 from starmart.operators.keys import spread
 from starmart.operators.quality import STANDARD_RULES, Rule, checked_fact, collect_exceptions, summary_row
-from starmart.sources.feed import Feed, read_feed
+from starmart.sources.feed import Feed, feed_fingerprint, read_feed
 from starmart.sources.warehouse import PUBLISHED, Warehouse, new_run_id, warehouse_for
 
 BUILD_STEPS = ("stg_transactions", "dim_date", "dim_account", "dim_merchant", "fact_transaction")
@@ -79,13 +79,15 @@ def build_star_model(
     bounds: tuple[int, int] | None = None,
     stop_after: str | None = None,
     publish: bool = True,
+    inputs: str | None = None,
 ) -> BuildResult:
     """Build the model tables of a run, skipping tables the run already finished.
 
     ``steps`` limits the build to some tables (their inputs are built too).
     ``bounds`` fixes the calendar years instead of deriving them from the
     feed. ``stop_after`` stops the run after a step, as a crash would.
-    The run is published only when all five tables are present.
+    The run is published only when all five tables are present; ``inputs``
+    (a fingerprint of the feed files) is recorded with the publication.
     """
     run_id = run_id or new_run_id()
     done = warehouse.steps(run_id)
@@ -129,7 +131,7 @@ def build_star_model(
             )
             finish(step, warehouse.write_table(fact, run_id, step, sort_within=["date_key"]))
     if publish and all(s in done for s in BUILD_STEPS) and PUBLISHED not in done:
-        warehouse.mark(run_id, PUBLISHED, done["fact_transaction"][0])
+        warehouse.mark(run_id, PUBLISHED, done["fact_transaction"][0], {"inputs": inputs})
     return result
 
 
@@ -207,6 +209,7 @@ def nightly_refresh(
     min_share: float = DEFAULT_MIN_SHARE,
     rules: Sequence[Rule] = STANDARD_RULES,
     stop_after: str | None = None,
+    inputs: str | None = None,
 ) -> RefreshResult:
     """Rebuild the model, validate what was written, then publish the run.
 
@@ -224,21 +227,24 @@ def nightly_refresh(
     if stop_after == "dq_exceptions":
         raise RefreshStopped("stopped after dq_exceptions")
     if PUBLISHED not in steps:
-        warehouse.mark(build.run_id, PUBLISHED, build.row_counts.get("fact_transaction", 0))
+        warehouse.mark(build.run_id, PUBLISHED, build.row_counts.get("fact_transaction", 0), {"inputs": inputs})
     return RefreshResult(build, validation, max_exception_rate)
 
 
 def current_run(
     spark: SparkSession, location: str, validated: bool = False
 ) -> tuple[Warehouse, str, dict[str, tuple[int, dict]]]:
-    """The latest published run for a feed location and its steps, refreshing first when there is none.
+    """The latest published run of the feed as it is now, and its steps.
 
-    With ``validated`` the run is also validated when it has no exceptions table yet.
+    When the feed files changed since the last publication, or nothing was
+    published yet, a nightly refresh runs first. With ``validated`` the run
+    is also validated when it has no exceptions table yet.
     """
     warehouse = warehouse_for(spark, location)
-    run_id, steps = warehouse.latest_published_steps()
+    inputs = feed_fingerprint(spark, location)
+    run_id, steps = warehouse.latest_published_steps(inputs)
     if run_id is None:
-        run_id = nightly_refresh(read_feed(spark, location), warehouse).build.run_id
+        run_id = nightly_refresh(read_feed(spark, location), warehouse, inputs=inputs).build.run_id
         steps = warehouse.steps(run_id)
     elif validated and "dq_exceptions" not in steps:
         validate_star_model(warehouse, run_id)

@@ -43,3 +43,28 @@ def read_feed(spark: SparkSession, location: str, fmt: str = "parquet") -> Feed:
         merchants=read_table(spark, location, "merchants", schemas.MERCHANTS, fmt),
         transactions=read_table(spark, location, "txn_feed", schemas.TXN_FEED, fmt),
     )
+
+
+def feed_fingerprint(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
+    """A summary of the feed's files: how many, their total size, latest change and names.
+
+    File metadata is listed by the ``binaryFile`` source without reading
+    contents and summarised on the executors, so only one row comes back
+    however many files the feed has. A replaced or appended file changes it.
+    """
+    from pyspark.sql import functions as F
+
+    paths = [table_path(location, name, fmt) for name in schemas.FEED_TABLES]
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "modificationTime", "length")
+    )
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("changed"),
+        F.sum(F.xxhash64("path", "modificationTime", "length") % 1_000_000_007).alias("h"),
+    ).collect()[0]
+    return f"{row['n']}-{row['bytes']}-{row['changed']}-{row['h']}"

@@ -29,7 +29,7 @@ from starmart import schemas
 from starmart.model import StarModel
 
 WAREHOUSE_CONF = "spark.starmart.warehouse"
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 PUBLISHED = "published"
 
 MARKER_SCHEMA = (
@@ -129,10 +129,19 @@ class Warehouse:
         runs = [r["run_id"] for r in self._markers(f"{self.root}/runs/*/_done/{PUBLISHED}")]
         return max(runs) if runs else None
 
-    def latest_published_steps(self) -> tuple[str | None, dict[str, tuple[int, dict]]]:
-        """The most recent published run and its finished steps, from one read of the markers."""
+    def latest_published_steps(
+        self, inputs: str | None = None
+    ) -> tuple[str | None, dict[str, tuple[int, dict]]]:
+        """The most recent published run (built from ``inputs``, when given) and its steps.
+
+        One read of the markers answers both.
+        """
         rows = self._markers(f"{self.root}/runs/*/_done/*")
-        published = [r["run_id"] for r in rows if r["step"] == PUBLISHED]
+        published = [
+            r["run_id"]
+            for r in rows
+            if r["step"] == PUBLISHED and (inputs is None or json.loads(r["detail"] or "{}").get("inputs") == inputs)
+        ]
         if not published:
             return None, {}
         run_id = max(published)

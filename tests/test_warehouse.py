@@ -120,3 +120,19 @@ def test_custom_rule_adds_repeated_transactions(spark, data_dir, fresh_warehouse
     assert repeated.count() == expected
     standard = out.where(F.col("rule") != "repeated_transaction").drop("detected_at")
     assert _rows(standard) == _rows(jobs.collect_exceptions(spark, location).drop("detected_at"))
+
+
+def test_reports_follow_a_replaced_feed(spark, data_dir, fresh_warehouse):
+    import tempfile
+
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = read_feed(spark, f"{data_dir}/sf0.001")
+    source.accounts.write.parquet(f"{location}/accounts.parquet")
+    source.merchants.write.parquet(f"{location}/merchants.parquet")
+    source.transactions.write.parquet(f"{location}/txn_feed.parquet")
+    before = jobs.measures_total(spark, location).collect()[0]["total_transactions"]
+    again = jobs.measures_total(spark, location).collect()[0]["total_transactions"]
+    assert before == again
+    source.transactions.where(F.col("txn_date") < "2023").write.mode("overwrite").parquet(f"{location}/txn_feed.parquet")
+    after = jobs.measures_total(spark, location).collect()[0]["total_transactions"]
+    assert after < before
