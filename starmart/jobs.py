@@ -537,3 +537,16 @@ def stream_daily_spend_with_watermark(
 
     target = _stream_target(spark, location, "daily-final")
     return feed_stream.stream_daily_spend_finalised(spark, landing, target, lateness)
+
+
+def correction_impact_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Corrected re-deliveries per transaction month and how far they moved net revenue."""
+    return feed_checks.correction_impact_by_month(_feed_txns(spark, location))
+
+
+def time_intelligence_by_category_month(spark: SparkSession, location: str) -> DataFrame:
+    """YTD, last-year and month-over-month net revenue per merchant category over a dense month grid."""
+    tc = time_intelligence.time_comparisons(current_model(spark, location), "month", by=("category",))
+    return tc.select(
+        "year", "month", "category", "net_revenue", "net_revenue_ytd", "net_revenue_ly", "net_revenue_mom_pct"
+    )

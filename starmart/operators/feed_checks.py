@@ -148,3 +148,47 @@ def duplicate_natural_ids(accounts: DataFrame, merchants: DataFrame) -> DataFram
         )
     return out[0].unionByName(out[1])
 
+
+
+def correction_impact_by_month(transactions: DataFrame) -> DataFrame:
+    """Per transaction month: transactions corrected after their first delivery and the revenue they moved.
+
+    For each transaction id the first and the latest delivered versions are
+    found with ``min_by`` and ``max_by`` (combined map-side, so a heavily
+    re-sent id is reduced in parallel). A transaction is corrected when the
+    two versions differ in any business column. The month is the one of the
+    latest version's transaction day; rows without a parseable date form one
+    row with null year and month. Signed amounts treat refunds as negative.
+    """
+    from starmart.functions.amounts import signed_amount
+
+    version = F.struct(*VERSION_COLUMNS, signed_amount("amount", "is_refund").alias("signed"))
+    per_id = transactions.groupBy("transaction_id").agg(
+        F.min_by(version, "loaded_at").alias("first"),
+        F.max_by(version, "loaded_at").alias("latest"),
+    )
+    first_cols = F.struct(*[F.col(f"first.{c}") for c in VERSION_COLUMNS])
+    latest_cols = F.struct(*[F.col(f"latest.{c}") for c in VERSION_COLUMNS])
+    day = parse_iso_date(F.col("latest.txn_date"))
+    corrected = ~first_cols.eqNullSafe(latest_cols)
+    return (
+        per_id.select(
+            F.year(day).alias("year"),
+            F.month(day).alias("month"),
+            corrected.alias("corrected"),
+            F.col("first.signed").alias("first_signed"),
+            F.col("latest.signed").alias("latest_signed"),
+        )
+        .groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_if("corrected").alias("corrected_transactions"),
+            F.sum("first_signed").cast(MONEY_SUM).alias("first_delivered_net"),
+            F.sum("latest_signed").cast(MONEY_SUM).alias("latest_delivered_net"),
+        )
+        .withColumn(
+            "net_change",
+            (F.coalesce(F.col("latest_delivered_net"), F.lit(0)) - F.coalesce(F.col("first_delivered_net"), F.lit(0)))
+            .cast(MONEY_SUM),
+        )
+    )
