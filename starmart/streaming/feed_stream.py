@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import schemas
 from starmart.functions.amounts import is_refund_flag, signed_amount
 from starmart.functions.dates import date_key, parse_iso_date
+from starmart.operators.keys import broadcast_if_small
 from starmart.plans.upsert import VersionedUpsertTable
 from starmart.schemas import MONEY_SUM
 from starmart.sources.warehouse import Warehouse, new_run_id
@@ -48,9 +49,15 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
 
 
 def known_ids(master: DataFrame, col: str, flag: str) -> DataFrame:
-    """Distinct non-null ids of a master extract with a true ``flag``, materialised once."""
+    """Distinct non-null ids of a master extract with a true ``flag``, materialised once.
+
+    The checkpointed lookup carries no size statistics, so it is counted
+    once here and broadcast to every micro-batch only within the row bound;
+    a larger lookup is joined by shuffle.
+    """
     ids = master.select(col).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return ids.checkpoint(eager=True)
+    stored = ids.checkpoint(eager=True)
+    return broadcast_if_small(stored, stored.count())
 
 
 def _flag_known(stream: DataFrame, ids: DataFrame, col: str, flag: str) -> DataFrame:
