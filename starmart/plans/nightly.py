@@ -28,7 +28,7 @@ from starmart.operators.dimensions import (
 from starmart.operators.facts import build_fact
 from starmart.operators.keys import spread
 from starmart.operators.quality import STANDARD_RULES, Rule, checked_fact, collect_exceptions, summary_row
-from starmart.sources.feed import Feed, feed_fingerprint, read_feed
+from starmart.sources.feed import Feed, fingerprint_frame, read_feed
 from starmart.sources.warehouse import PUBLISHED, Warehouse, new_run_id, warehouse_for
 
 BUILD_STEPS = ("stg_transactions", "dim_date", "dim_account", "dim_merchant", "fact_transaction")
@@ -241,8 +241,7 @@ def current_run(
     is also validated when it has no exceptions table yet.
     """
     warehouse = warehouse_for(spark, location)
-    inputs = feed_fingerprint(spark, location)
-    run_id, steps = warehouse.latest_published_steps(inputs)
+    run_id, steps, inputs = warehouse.latest_published_steps(fingerprint_frame(spark, location))
     if run_id is None:
         run_id = nightly_refresh(read_feed(spark, location), warehouse, inputs=inputs).build.run_id
         steps = warehouse.steps(run_id)

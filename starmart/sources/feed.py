@@ -45,8 +45,8 @@ def read_feed(spark: SparkSession, location: str, fmt: str = "parquet") -> Feed:
     )
 
 
-def feed_fingerprint(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
-    """A summary of the feed's files: how many, their total size, latest change and names.
+def fingerprint_frame(spark: SparkSession, location: str, fmt: str = "parquet"):
+    """One row, column ``inputs``: a summary of the feed's files (count, size, latest change, names).
 
     File metadata is listed by the ``binaryFile`` source without reading
     contents and summarised on the executors, so only one row comes back
@@ -61,10 +61,17 @@ def feed_fingerprint(spark: SparkSession, location: str, fmt: str = "parquet") -
         .load(paths)
         .select("path", "modificationTime", "length")
     )
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("length").alias("bytes"),
-        F.max("modificationTime").alias("changed"),
-        F.sum(F.xxhash64("path", "modificationTime", "length") % 1_000_000_007).alias("h"),
-    ).collect()[0]
-    return f"{row['n']}-{row['bytes']}-{row['changed']}-{row['h']}"
+    return files.agg(
+        F.concat_ws(
+            "-",
+            F.count(F.lit(1)),
+            F.sum("length"),
+            F.max("modificationTime").cast("long"),
+            F.sum(F.xxhash64("path", "modificationTime", "length") % 1_000_000_007),
+        ).alias("inputs")
+    )
+
+
+def feed_fingerprint(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
+    """The fingerprint of :func:`fingerprint_frame` as a string."""
+    return fingerprint_frame(spark, location, fmt).collect()[0]["inputs"]

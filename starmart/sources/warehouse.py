@@ -37,6 +37,11 @@ MARKER_SCHEMA = (
 )
 
 
+def markers_schema() -> StructType:
+    """The marker schema as a StructType."""
+    return StructType.fromDDL(MARKER_SCHEMA)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -130,24 +135,43 @@ class Warehouse:
         return max(runs) if runs else None
 
     def latest_published_steps(
-        self, inputs: str | None = None
-    ) -> tuple[str | None, dict[str, tuple[int, dict]]]:
-        """The most recent published run (built from ``inputs``, when given) and its steps.
+        self, inputs: str | DataFrame | None = None
+    ) -> tuple[str | None, dict[str, tuple[int, dict]], str | None]:
+        """The most recent published run built from ``inputs``, its steps, and the inputs.
 
-        One read of the markers answers both.
+        ``inputs`` is a fingerprint of the feed files, or a one-row DataFrame
+        computing it (column ``inputs``); the markers and that row are then
+        read by the same Spark job.
         """
-        rows = self._markers(f"{self.root}/runs/*/_done/*")
+        pattern = f"{self.root}/runs/*/_done/*"
+        fingerprint = inputs if isinstance(inputs, str) or inputs is None else None
+        try:
+            markers = self.spark.read.schema(MARKER_SCHEMA).json(pattern).withColumn(
+                "inputs", F.lit(None).cast("string")
+            )
+        except AnalysisException:
+            markers = None
+        if isinstance(inputs, DataFrame):
+            extra = inputs.select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in markers_schema().fields], "inputs"
+            )
+            frame = extra if markers is None else markers.unionByName(extra)
+            rows = frame.collect()
+            fingerprint = next(r["inputs"] for r in rows if r["inputs"] is not None)
+            rows = [r for r in rows if r["inputs"] is None]
+        else:
+            rows = markers.collect() if markers is not None else []
         published = [
             r["run_id"]
             for r in rows
-            if r["step"] == PUBLISHED and (inputs is None or json.loads(r["detail"] or "{}").get("inputs") == inputs)
+            if r["step"] == PUBLISHED
+            and (fingerprint is None or json.loads(r["detail"] or "{}").get("inputs") == fingerprint)
         ]
         if not published:
-            return None, {}
+            return None, {}, fingerprint
         run_id = max(published)
-        return run_id, {
-            r["step"]: (r["row_count"], json.loads(r["detail"] or "{}")) for r in rows if r["run_id"] == run_id
-        }
+        steps = {r["step"]: (r["row_count"], json.loads(r["detail"] or "{}")) for r in rows if r["run_id"] == run_id}
+        return run_id, steps, fingerprint
 
     def read_table(self, run_id: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.table_path(run_id, name))
