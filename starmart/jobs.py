@@ -18,6 +18,7 @@ from starmart.operators import approx, feed_checks, measures, reports, time_inte
 from starmart.operators.dimensions import calendar_year_bounds as _calendar_year_bounds
 from starmart.operators.dimensions import dominant_year_bounds
 from starmart.operators.facts import transaction_detail as _transaction_detail
+from starmart.operators.keys import spread
 from starmart.operators.quality import (
     STANDARD_RULES,
     check_constraints as _check_constraints,
@@ -34,7 +35,13 @@ DEFAULT_SEGMENT_YEAR = 2024
 
 
 def _feed_txns(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, "txn_feed")
+    """The transaction feed, spread over all cores when stored as too few parts."""
+    return spread(read_table(spark, location, "txn_feed"))
+
+
+def _feed(spark: SparkSession, location: str):
+    feed = read_feed(spark, location)
+    return type(feed)(feed.accounts, feed.merchants, spread(feed.transactions))
 
 
 # --- the raw feed ------------------------------------------------------------
@@ -76,7 +83,7 @@ def calendar_year_bounds(spark: SparkSession, location: str) -> DataFrame:
 
 def unmatched_natural_ids(spark: SparkSession, location: str) -> DataFrame:
     """Feed account and merchant ids that match no master record."""
-    feed = read_feed(spark, location)
+    feed = _feed(spark, location)
     return feed_checks.unmatched_natural_ids(feed.transactions, feed.accounts, feed.merchants)
 
 
@@ -88,19 +95,19 @@ def duplicate_natural_ids(spark: SparkSession, location: str) -> DataFrame:
 
 def account_activity_summary(spark: SparkSession, location: str) -> DataFrame:
     """Activity and net spend per account id seen in the feed."""
-    feed = read_feed(spark, location)
+    feed = _feed(spark, location)
     return reports.account_activity_summary(feed.transactions, feed.accounts)
 
 
 def merchant_revenue_share(spark: SparkSession, location: str) -> DataFrame:
     """Each merchant's share of total net revenue."""
-    feed = read_feed(spark, location)
+    feed = _feed(spark, location)
     return reports.merchant_revenue_share(feed.transactions, feed.merchants)
 
 
 def top_merchants_by_month(spark: SparkSession, location: str) -> DataFrame:
     """The five known merchants with the highest net revenue per calendar month."""
-    feed = read_feed(spark, location)
+    feed = _feed(spark, location)
     bounds = dominant_year_bounds(feed.transactions)
     return reports.top_merchants_by_month(feed.transactions, feed.merchants, bounds)
 
@@ -453,7 +460,7 @@ def incremental_fact_upsert(spark: SparkSession, location: str, batch_months: in
     from starmart.functions.dates import date_key, parse_iso_date
     from starmart.plans.upsert import VersionedUpsertTable, loaded_between
 
-    feed = _feed_txns(spark, location)
+    feed = read_table(spark, location, "txn_feed")
     span = feed.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).collect()[0]
     schema = spark.createDataFrame([], INCREMENTAL_FACT).schema
     table = VersionedUpsertTable(warehouse_for(spark, location), "incremental_fact", schema)
@@ -485,7 +492,7 @@ def generate_feed(spark: SparkSession, location: str, seed: int = 7) -> DataFram
     """A generated transaction feed with as many rows as the feed at ``location``."""
     from starmart.sources.synthetic import generate_feed as generate
 
-    rows = _feed_txns(spark, location).count()
+    rows = read_table(spark, location, "txn_feed").count()
     return generate(spark, rows, seed).transactions
 
 

@@ -1,9 +1,10 @@
 """Approximate aggregates: sketch-based distinct counts and quantiles.
 
-Both sketches merge map-side (HyperLogLog++ for distinct counts, a
+Both sketches merge map-side (an HLL sketch for distinct counts, a
 Greenwald-Khanna summary for quantiles), so a hot group never gathers its
 raw rows in one task and the shuffle carries one small sketch per group per
-task.
+task. The distinct-count sketch is kept as one object per group, so the
+aggregate stays compact and code-generated even at high precision.
 """
 
 from __future__ import annotations
@@ -16,13 +17,19 @@ from starmart.model import StarModel
 from starmart.operators.facts import star_join
 from starmart.schemas import MONEY
 
-# Relative standard deviation of the distinct-count sketch; four deviations stay inside 5%.
-DISTINCT_RSD = 0.01
+# Distinct-count sketch size: 2**14 buckets, about 0.8% relative standard error,
+# so a 5% error is more than six standard errors away.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: rank error at most rows / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def active_accounts_by_month(transactions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = DISTINCT_LG_K):
+    """Estimated number of distinct non-null values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def active_accounts_by_month(transactions: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct account ids per month of the transaction day."""
     day = parse_iso_date("txn_date")
     return (
@@ -30,16 +37,16 @@ def active_accounts_by_month(transactions: DataFrame, rsd: float = DISTINCT_RSD)
         .select("account_id", F.year(day).alias("year"), F.month(day).alias("month"))
         .where(F.col("year").isNotNull())
         .groupBy("year", "month")
-        .agg(F.approx_count_distinct("account_id", rsd).alias("active_accounts"))
+        .agg(distinct_estimate("account_id", lg_k).alias("active_accounts"))
     )
 
 
-def distinct_accounts_by_merchant(transactions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_accounts_by_merchant(transactions: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct account ids per merchant."""
     return (
         transactions.where(F.col("merchant_id").isNotNull() & F.col("account_id").isNotNull())
         .groupBy("merchant_id")
-        .agg(F.approx_count_distinct("account_id", rsd).alias("distinct_accounts"))
+        .agg(distinct_estimate("account_id", lg_k).alias("distinct_accounts"))
     )
 
 
