@@ -6,6 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# Attributes each dimension offers for slicing and filtering.
+DATE_ATTRIBUTES = ("date", "year", "quarter", "month", "month_name", "day", "day_of_week", "is_weekend")
+ACCOUNT_ATTRIBUTES = ("account_id", "region", "segment", "opened_on")
+MERCHANT_ATTRIBUTES = ("merchant_id", "merchant_name", "category")
+
 
 @dataclass(frozen=True)
 class StarModel:
