@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from starmart.operators import measures, quality
+from starmart.operators import quality
 from starmart.plans.nightly import model_from_feed
 from starmart.sources.feed import read_feed
 from starmart.sources.synthetic import generate_feed, inject_defects
@@ -40,8 +40,7 @@ def test_injected_defects_follow_the_mix(spark, data_dir):
     rate = 0.02
     out = inject_defects(txns, rate, seed=11)
     assert out.count() == txns.count()
-    joined = txns.withColumn("_i", F.monotonically_increasing_id())
-    changed = inject_defects(joined.drop("_i"), rate, seed=11).exceptAll(txns)
+    changed = out.exceptAll(txns)
     n = txns.count()
     merchant = out.where(F.col("merchant_id") == -1).count()
     dates = out.where(F.col("txn_date") == "2099-01-01").count() - txns.where(F.col("txn_date") == "2099-01-01").count()
@@ -50,6 +49,8 @@ def test_injected_defects_follow_the_mix(spark, data_dir):
     ).count()
     defective = changed.count()
     assert abs(defective / n - rate) <= 4 * math.sqrt(rate * (1 - rate) / n)
-    assert merchant > 0 and dates > 0 and negatives >= 0
+    tolerance = 4 * math.sqrt(0.25 / defective)
+    for count, share in ((merchant, 0.4), (dates, 0.3), (negatives, 0.3)):
+        assert abs(count / defective - share) <= tolerance
     again = inject_defects(txns.repartition(5), rate, seed=11)
     assert again.exceptAll(out).count() == 0
