@@ -140,3 +140,18 @@ def test_stage_copy_equals_the_feed(odd_feed, odd_model):
     assert odd_model.stg_transactions.schema == schemas.STG_TRANSACTIONS
     assert odd_model.stg_transactions.exceptAll(odd_feed.transactions).count() == 0
     assert odd_feed.transactions.exceptAll(odd_model.stg_transactions).count() == 0
+
+
+def test_measures_with_large_dimensions_match_broadcast_ones(odd_model):
+    import dataclasses
+
+    # Unknown dimension sizes force the path for dimensions too large to broadcast.
+    unsized = dataclasses.replace(odd_model, account_rows=None, merchant_rows=None)
+    for by in (("region", "category"), ("year", "month", "segment"), ()):
+        a = measures.evaluate_measures(odd_model, by=by).collect()
+        b = measures.evaluate_measures(unsized, by=by).collect()
+        assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr), by
+    year = F.col("year") == 2023
+    a = measures.evaluate_measures(odd_model, by=("segment",), where=year, where_columns=("year",)).collect()
+    b = measures.evaluate_measures(unsized, by=("segment",), where=year, where_columns=("year",)).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
