@@ -41,16 +41,16 @@ def test_stopped_refresh_resumes_to_the_same_end_state(spark, data_dir, fresh_wa
     feed = read_feed(spark, location)
     wh = warehouse_for(spark, location)
     when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    reference = nightly.nightly_refresh(feed, wh, detected_at=when)
+    uninterrupted = nightly.nightly_refresh(feed, wh, detected_at=when)
     run_id = nightly.new_run_id()
     with pytest.raises(nightly.RefreshStopped):
         nightly.nightly_refresh(feed, wh, run_id=run_id, detected_at=when, stop_after=stop_after)
-    assert wh.latest_published() == reference.build.run_id
+    assert wh.latest_published() == uninterrupted.build.run_id
     resumed = nightly.nightly_refresh(feed, wh, run_id=run_id, detected_at=when)
-    assert resumed.summary() == reference.summary()
+    assert resumed.summary() == uninterrupted.summary()
     assert wh.latest_published() == run_id
     for name in ("fact_transaction", "dim_date"):
-        a = wh.read_table(reference.build.run_id, name, schemas.MODEL_TABLES[name])
+        a = wh.read_table(uninterrupted.build.run_id, name, schemas.MODEL_TABLES[name])
         b = wh.read_table(run_id, name, schemas.MODEL_TABLES[name])
         drop = ["account_key", "merchant_key"] if name == "fact_transaction" else []
         assert _rows(a, drop) == _rows(b, drop)
