@@ -131,7 +131,7 @@ def build_star_model(
             )
             finish(step, warehouse.write_table(fact, run_id, step, sort_within=["date_key"]))
     if publish and all(s in done for s in BUILD_STEPS) and PUBLISHED not in done:
-        warehouse.mark(run_id, PUBLISHED, done["fact_transaction"][0], {"inputs": inputs})
+        warehouse.publish(run_id, done["fact_transaction"][0], inputs)
     return result
 
 
@@ -227,7 +227,7 @@ def nightly_refresh(
     if stop_after == "dq_exceptions":
         raise RefreshStopped("stopped after dq_exceptions")
     if PUBLISHED not in steps:
-        warehouse.mark(build.run_id, PUBLISHED, build.row_counts.get("fact_transaction", 0), {"inputs": inputs})
+        warehouse.publish(build.run_id, build.row_counts.get("fact_transaction", 0), inputs)
     return RefreshResult(build, validation, max_exception_rate)
 
 
@@ -245,9 +245,13 @@ def current_run(
     if run_id is None:
         run_id = nightly_refresh(read_feed(spark, location), warehouse, inputs=inputs).build.run_id
         steps = warehouse.steps(run_id)
+    elif not steps:
+        steps = warehouse.steps(run_id)
     elif validated and "dq_exceptions" not in steps:
-        validate_star_model(warehouse, run_id)
         steps = warehouse.steps(run_id)
+        if "dq_exceptions" not in steps:
+            validate_star_model(warehouse, run_id)
+            steps = warehouse.steps(run_id)
     return warehouse, run_id, steps
 
 

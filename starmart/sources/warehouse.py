@@ -29,7 +29,7 @@ from starmart import schemas
 from starmart.model import StarModel
 
 WAREHOUSE_CONF = "spark.starmart.warehouse"
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 PUBLISHED = "published"
 
 MARKER_SCHEMA = (
@@ -134,16 +134,22 @@ class Warehouse:
         runs = [r["run_id"] for r in self._markers(f"{self.root}/runs/*/_done/{PUBLISHED}")]
         return max(runs) if runs else None
 
+    def publish(self, run_id: str, row_count: int, inputs: str | None) -> None:
+        """Make a run visible to readers; its marker carries a snapshot of the run's steps."""
+        steps = {k: [v[0], v[1]] for k, v in self.steps(run_id).items()}
+        self.mark(run_id, PUBLISHED, row_count, {"inputs": inputs, "steps": steps})
+
     def latest_published_steps(
         self, inputs: str | DataFrame | None = None
     ) -> tuple[str | None, dict[str, tuple[int, dict]], str | None]:
         """The most recent published run built from ``inputs``, its steps, and the inputs.
 
-        ``inputs`` is a fingerprint of the feed files, or a one-row DataFrame
-        computing it (column ``inputs``); the markers and that row are then
-        read by the same Spark job.
+        Only the publication markers are read, one per run, each holding a
+        snapshot of its run's steps. ``inputs`` is a fingerprint of the feed
+        files, or a one-row DataFrame computing it (column ``inputs``), which
+        is then read by the same Spark job.
         """
-        pattern = f"{self.root}/runs/*/_done/*"
+        pattern = f"{self.root}/runs/*/_done/{PUBLISHED}"
         fingerprint = inputs if isinstance(inputs, str) or inputs is None else None
         try:
             markers = self.spark.read.schema(MARKER_SCHEMA).json(pattern).withColumn(
@@ -161,16 +167,15 @@ class Warehouse:
             rows = [r for r in rows if r["inputs"] is None]
         else:
             rows = markers.collect() if markers is not None else []
-        published = [
-            r["run_id"]
-            for r in rows
-            if r["step"] == PUBLISHED
-            and (fingerprint is None or json.loads(r["detail"] or "{}").get("inputs") == fingerprint)
-        ]
+        published = {}
+        for r in rows:
+            detail = json.loads(r["detail"] or "{}")
+            if fingerprint is None or detail.get("inputs") == fingerprint:
+                published[r["run_id"]] = detail
         if not published:
             return None, {}, fingerprint
         run_id = max(published)
-        steps = {r["step"]: (r["row_count"], json.loads(r["detail"] or "{}")) for r in rows if r["run_id"] == run_id}
+        steps = {k: (v[0], v[1]) for k, v in published[run_id].get("steps", {}).items()}
         return run_id, steps, fingerprint
 
     def read_table(self, run_id: str, name: str, schema: StructType) -> DataFrame:
