@@ -121,17 +121,30 @@ def daily_spend_totals(stream: DataFrame) -> DataFrame:
 
 
 def daily_spend_finalised(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Daily totals emitted once per day after ``lateness``; records later than that are dropped.
-
-    The event time is the transaction day; records whose date does not
-    parse cannot be placed on a day and are left out.
+    """Daily totals emitted once per day, after ``lateness``; later records are dropped.
+
+    The event time is the start of the transaction day, with a watermark of
+    ``lateness``. A record counts only when it arrived less than
+    ``lateness`` after the start of its day and not before that day; records
+    dated after their own arrival (such as a stray 2099) would drag the
+    watermark forward and are left out, as are records whose date does not
+    parse. Because the feed arrives in load-time order, a day is finalised
+    only after a record at least ``lateness`` newer has arrived, and every
+    record still to come for that day is then too late by the same rule, so
+    each day is written exactly once.
     """
+    allowance = F.expr(f"INTERVAL {lateness}")
     return (
         stream.select(
             F.to_timestamp(parse_iso_date("txn_date")).alias("txn_ts"),
+            "loaded_at",
             signed_amount("amount", "is_refund").alias("s"),
         )
-        .where(F.col("txn_ts").isNotNull())
+        .where(
+            F.col("txn_ts").isNotNull()
+            & (F.col("txn_ts") <= F.col("loaded_at"))
+            & (F.col("loaded_at") < F.col("txn_ts") + allowance)
+        )
         .withWatermark("txn_ts", lateness)
         .groupBy("txn_ts")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("s").cast(MONEY_SUM).alias("net_amount"))
