@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators import approx, feed_checks, measures, reports, time_intelligence, views
 from starmart.operators.dimensions import calendar_year_bounds as _calendar_year_bounds
-from starmart.operators.dimensions import dominant_year_bounds
 from starmart.operators.facts import transaction_detail as _transaction_detail
 from starmart.operators.keys import spread
 from starmart.operators.quality import (
@@ -108,8 +107,7 @@ def merchant_revenue_share(spark: SparkSession, location: str) -> DataFrame:
 def top_merchants_by_month(spark: SparkSession, location: str) -> DataFrame:
     """The five known merchants with the highest net revenue per calendar month."""
     feed = _feed(spark, location)
-    bounds = dominant_year_bounds(feed.transactions)
-    return reports.top_merchants_by_month(feed.transactions, feed.merchants, bounds)
+    return reports.top_merchants_by_month(feed.transactions, feed.merchants)
 
 
 def approx_active_accounts_by_month(spark: SparkSession, location: str) -> DataFrame:

@@ -28,19 +28,16 @@ def year_histogram(transactions: DataFrame, date_col: str = "txn_date") -> DataF
     )
 
 
-def calendar_year_bounds(
-    transactions: DataFrame, min_share: float = DEFAULT_MIN_SHARE, date_col: str = "txn_date"
-) -> DataFrame:
-    """Per year: rows, share of parseable rows, whether it qualifies, whether it is in the calendar.
+def calendar_years(histogram: DataFrame, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+    """Share, qualification and calendar membership for a (year, row_count) histogram.
 
-    A year qualifies when it holds at least ``min_share`` of the parseable
-    dates. The calendar runs from the lowest to the highest qualifying year,
-    so thin years between them are in and far outliers (a stray 2099) are out.
-    The windows run over the per-year table, which has at most 10,000 rows.
+    A year qualifies when it holds at least ``min_share`` of the rows. The
+    calendar runs from the lowest to the highest qualifying year, so thin
+    years between them are in and far outliers (a stray 2099) are out. The
+    windows run over the per-year table, which has at most 10,000 rows.
     """
-    hist = year_histogram(transactions, date_col)
     everything = Window.partitionBy(F.lit(1))
-    with_share = hist.select(
+    with_share = histogram.select(
         F.col("year").cast("int").alias("year"),
         "row_count",
         (F.col("row_count") / F.sum("row_count").over(everything)).alias("share"),
@@ -57,6 +54,13 @@ def calendar_year_bounds(
     )
 
 
+def calendar_year_bounds(
+    transactions: DataFrame, min_share: float = DEFAULT_MIN_SHARE, date_col: str = "txn_date"
+) -> DataFrame:
+    """Per year: rows, share of parseable rows, whether it qualifies, whether it is in the calendar."""
+    return calendar_years(year_histogram(transactions, date_col), min_share)
+
+
 def dominant_year_bounds(
     transactions: DataFrame, min_share: float = DEFAULT_MIN_SHARE, date_col: str = "txn_date"
 ) -> tuple[int, int] | None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import ratio, signed_amount
 from starmart.functions.dates import parse_iso_date
 from starmart.model import StarModel
+from starmart.operators.dimensions import DEFAULT_MIN_SHARE, calendar_years
 from starmart.operators.facts import star_join
 from starmart.operators.quality import STANDARD_RULES, checked_fact, hit_count
 from starmart.operators.time_intelligence import time_comparisons
@@ -199,34 +200,49 @@ def merchant_revenue_share(transactions: DataFrame, merchants: DataFrame) -> Dat
 
 
 def top_merchants_by_month(
-    transactions: DataFrame, merchants: DataFrame, calendar: tuple[int, int] | None, top: int = 5
+    transactions: DataFrame,
+    merchants: DataFrame,
+    calendar: tuple[int, int] | None = None,
+    top: int = 5,
+    min_share: float = DEFAULT_MIN_SHARE,
 ) -> DataFrame:
     """The ``top`` known merchants by net revenue in each calendar month.
 
     Ranked by net revenue descending (a null sum last), ties to the smaller
-    merchant id. The filter on the rank lets Spark keep only the leading rows
-    of each month inside every task before the shuffle.
+    merchant id. The feed is aggregated once per month and merchant; the
+    calendar years (unless ``calendar`` is given) come from that same
+    aggregate, and only the aggregate is joined to the known merchant ids.
+    The filter on the rank lets Spark keep only the leading rows of each
+    month inside every task before the shuffle.
     """
-    spark = transactions.sparkSession
-    if calendar is None:
-        return spark.createDataFrame(
-            [], "year int, month int, rank int, merchant_id bigint, net_revenue decimal(28,2), txn_count bigint"
-        )
-    lo, hi = calendar
-    known = merchants.select("merchant_id").where(F.col("merchant_id").isNotNull()).distinct()
     # The date is parsed once per row; year and month are read from the parsed day.
-    parsed = transactions.join(known, "merchant_id", "left_semi").select(
+    parsed = transactions.select(
         "merchant_id", parse_iso_date("txn_date").alias("d"), signed_amount("amount", "is_refund").alias("s")
     )
     per_month = (
         parsed.select("merchant_id", F.year("d").alias("year"), F.month("d").alias("month"), "s")
-        .where(F.col("year").between(lo, hi))
+        .where(F.col("year").isNotNull())
         .groupBy("year", "month", "merchant_id")
         .agg(F.sum("s").cast(MONEY_SUM).alias("net_revenue"), F.count(F.lit(1)).alias("txn_count"))
     )
+    if calendar is None:
+        # Both the calendar and the ranking read this aggregate (one row per
+        # month and merchant), so it is computed once and checkpointed.
+        per_month = per_month.checkpoint(eager=True)
+        years = calendar_years(
+            per_month.groupBy("year").agg(F.sum("txn_count").alias("row_count")), min_share
+        ).where("in_calendar").select("year")
+    else:
+        lo, hi = calendar
+        years = per_month.select("year").distinct().where(F.col("year").between(lo, hi))
+    known = merchants.select("merchant_id").where(F.col("merchant_id").isNotNull()).distinct()
+    candidates = (
+        per_month.join(known, "merchant_id", "left_semi")
+        .join(F.broadcast(years), "year", "left_semi")
+    )
     order = Window.partitionBy("year", "month").orderBy(F.col("net_revenue").desc_nulls_last(), "merchant_id")
     return (
-        per_month.withColumn("rank", F.row_number().over(order))
+        candidates.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= top)
         .select("year", "month", F.col("rank").cast("int").alias("rank"), "merchant_id", "net_revenue", "txn_count")
     )

@@ -89,8 +89,8 @@ def build_star_model(
     The run is published only when all five tables are present; ``inputs``
     (a fingerprint of the feed files) is recorded with the publication.
     """
+    done = warehouse.steps(run_id) if run_id else {}
     run_id = run_id or new_run_id()
-    done = warehouse.steps(run_id)
     result = BuildResult(run_id, {k: v[0] for k, v in done.items() if k in BUILD_STEPS})
 
     def finish(step: str, rows: int, detail: dict | None = None) -> None:
