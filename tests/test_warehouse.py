@@ -136,3 +136,23 @@ def test_reports_follow_a_replaced_feed(spark, data_dir, fresh_warehouse):
     source.transactions.where(F.col("txn_date") < "2023").write.mode("overwrite").parquet(f"{location}/txn_feed.parquet")
     after = jobs.measures_total(spark, location).collect()[0]["total_transactions"]
     assert after < before
+
+
+def test_views_follow_a_rebuild_when_tables_are_re_pointed(spark, data_dir, fresh_warehouse):
+    import tempfile
+
+    from starmart.plans.views import register_tables
+
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = read_feed(spark, f"{data_dir}/sf0.001")
+    source.accounts.write.parquet(f"{location}/accounts.parquet")
+    source.merchants.write.parquet(f"{location}/merchants.parquet")
+    source.transactions.write.parquet(f"{location}/txn_feed.parquet")
+    jobs.register_reporting_views(spark, location)
+    before = spark.table("vw_monthly_kpi").count()
+    source.transactions.where(F.col("txn_date") < "2023").write.mode("overwrite").parquet(f"{location}/txn_feed.parquet")
+    jobs.nightly_refresh(spark, location)
+    wh = warehouse_for(spark, location)
+    register_tables(spark, wh, wh.latest_published())
+    after = spark.table("vw_monthly_kpi").count()
+    assert 0 < after < before
