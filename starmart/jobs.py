@@ -555,3 +555,8 @@ def time_intelligence_by_category_month(spark: SparkSession, location: str) -> D
     return tc.select(
         "year", "month", "category", "net_revenue", "net_revenue_ytd", "net_revenue_ly", "net_revenue_mom_pct"
     )
+
+
+def exception_trend_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Exception rows per rule and transaction month of the published model."""
+    return reports.exception_trend_by_month(current_model(spark, location))

@@ -10,7 +10,7 @@ from starmart.functions.dates import parse_iso_date
 from starmart.model import StarModel
 from starmart.operators.dimensions import DEFAULT_MIN_SHARE, calendar_years
 from starmart.operators.facts import star_join
-from starmart.operators.quality import STANDARD_RULES, checked_fact, hit_count
+from starmart.operators.quality import STANDARD_RULES, checked_fact, hit_count, rule_hits
 from starmart.operators.time_intelligence import time_comparisons
 from starmart.operators.views import monthly_kpi
 from starmart.schemas import MONEY_SUM
@@ -246,3 +246,19 @@ def top_merchants_by_month(
         .where(F.col("rank") <= top)
         .select("year", "month", F.col("rank").cast("int").alias("rank"), "merchant_id", "net_revenue", "txn_count")
     )
+
+
+def exception_trend_by_month(model: StarModel, rules=STANDARD_RULES) -> DataFrame:
+    """Exception rows per rule and calendar month of the transaction, for trend charts.
+
+    Rows whose date is missing or outside the calendar fall under a null year
+    and month. Hits are exploded from the checked fact in one scan, then the
+    month comes from a broadcast lookup of the calendar.
+    """
+    hits = checked_fact(model).select(
+        "date_key", F.explode(rule_hits(rules)).alias("hit")
+    )
+    dated = star_join(model, date_cols=("year", "month"), fact=hits)
+    return dated.groupBy("year", "month", "hit.rule", "hit.severity").agg(
+        F.count(F.lit(1)).alias("exception_count")
+    ).select("year", "month", "rule", "severity", "exception_count")
