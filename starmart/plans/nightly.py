@@ -10,7 +10,9 @@ marked; a resumed run skips marked tables and rewrites the rest.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +34,8 @@ from starmart.sources.feed import Feed, fingerprint_frame, read_feed
 from starmart.sources.warehouse import PUBLISHED, Warehouse, new_run_id, warehouse_for
 
 BUILD_STEPS = ("stg_transactions", "dim_date", "dim_account", "dim_merchant", "fact_transaction")
+# Steps grouped so that each depends only on earlier groups.
+BUILD_STAGES = (("stg_transactions", "dim_account", "dim_merchant"), ("dim_date", "fact_transaction"))
 DEPENDS_ON = {
     "stg_transactions": (),
     "dim_date": ("stg_transactions",),
@@ -93,20 +97,21 @@ def build_star_model(
     run_id = run_id or new_run_id()
     result = BuildResult(run_id, {k: v[0] for k, v in done.items() if k in BUILD_STEPS})
 
+    lock = threading.Lock()
+
     def finish(step: str, rows: int, detail: dict | None = None) -> None:
         warehouse.mark(run_id, step, rows, detail)
-        done[step] = (rows, detail or {})
-        result.row_counts[step] = rows
-        result.written.append(step)
+        with lock:
+            done[step] = (rows, detail or {})
+            result.row_counts[step] = rows
+            result.written.append(step)
         if stop_after == step:
             raise RefreshStopped(f"stopped after {step}")
 
     def stored(name: str) -> DataFrame:
         return warehouse.read_table(run_id, name, schemas.MODEL_TABLES[name])
 
-    for step in _with_dependencies(steps):
-        if step in done:
-            continue
+    def run_step(step: str) -> None:
         if step == "stg_transactions":
             staged = spread(schemas.conform(feed.transactions, schemas.STG_TRANSACTIONS))
             finish(step, warehouse.write_table(staged, run_id, step))
@@ -130,6 +135,21 @@ def build_star_model(
                 done["dim_merchant"][0],
             )
             finish(step, warehouse.write_table(fact, run_id, step, sort_within=["date_key"]))
+
+    # Steps of one stage are independent, so they run as concurrent Spark jobs:
+    # small dimension builds then share the cluster with the large staging
+    # write instead of waiting for it.
+    wanted = _with_dependencies(steps)
+    for stage in BUILD_STAGES:
+        todo = [s for s in stage if s in wanted and s not in done]
+        if len(todo) == 1:
+            run_step(todo[0])
+        elif todo:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                futures = [pool.submit(run_step, s) for s in todo]
+            failures = [f.exception() for f in futures if f.exception() is not None]
+            if failures:
+                raise failures[0]
     if publish and all(s in done for s in BUILD_STEPS) and PUBLISHED not in done:
         warehouse.publish(run_id, done["fact_transaction"][0], inputs)
     return result
