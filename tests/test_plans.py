@@ -34,6 +34,9 @@ def plan_text(df) -> str:
         "ticket_amount_quantiles_by_category",
         "check_constraints",
         "dedupe_feed_latest",
+        "correction_impact_by_month",
+        "exception_trend_by_month",
+        "time_intelligence_by_category_month",
     ],
 )
 def test_no_python_evaluation(spark, data_dir, name):
