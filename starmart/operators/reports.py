@@ -9,7 +9,7 @@ from starmart.functions.amounts import ratio, signed_amount
 from starmart.functions.dates import parse_iso_date
 from starmart.model import StarModel
 from starmart.operators.dimensions import DEFAULT_MIN_SHARE, calendar_years
-from starmart.operators.facts import star_join
+from starmart.operators.facts import join_dimension, star_join
 from starmart.operators.quality import STANDARD_RULES, checked_fact, hit_count, rule_hits
 from starmart.operators.time_intelligence import time_comparisons
 from starmart.operators.views import monthly_kpi
@@ -252,13 +252,12 @@ def exception_trend_by_month(model: StarModel, rules=STANDARD_RULES) -> DataFram
     """Exception rows per rule and calendar month of the transaction, for trend charts.
 
     Rows whose date is missing or outside the calendar fall under a null year
-    and month. Hits are exploded from the checked fact in one scan, then the
-    month comes from a broadcast lookup of the calendar.
+    and month. One calendar lookup supplies the month and the calendar
+    membership the date rule needs; hits are exploded in the same scan.
     """
-    hits = checked_fact(model).select(
-        "date_key", F.explode(rule_hits(rules)).alias("hit")
-    )
-    dated = star_join(model, date_cols=("year", "month"), fact=hits)
-    return dated.groupBy("year", "month", "hit.rule", "hit.severity").agg(
+    calendar = model.dim_date.select("date_key", "year", "month", F.lit(True).alias("in_calendar"))
+    checked = join_dimension(model.fact_transaction, calendar, "date_key", model.date_rows)
+    hits = checked.select("year", "month", F.explode(rule_hits(rules)).alias("hit"))
+    return hits.groupBy("year", "month", "hit.rule", "hit.severity").agg(
         F.count(F.lit(1)).alias("exception_count")
     ).select("year", "month", "rule", "severity", "exception_count")
