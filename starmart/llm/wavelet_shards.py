@@ -109,15 +109,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order."""
-        place = np.arange(self.size, dtype=np.int32)
-        values = np.zeros(self.size, np.uint32)
-        for level in range(len(self.zeros)):
-            bits = np.unpackbits(self.planes[level], count=self.size)
-            moved = np.cumsum(bits, dtype=np.int32)
-            target = np.where(bits, moved + np.int32(self.zeros[level] - 1), np.arange(self.size, dtype=np.int32) - moved)
-            values = values << np.uint32(1) | bits[place]
-            place = target[place]
-        return values
+        values = np.zeros(self.size, np.uint16 if len(self.zeros) <= 16 else np.uint32)
+        for level in range(len(self.zeros) - 1, -1, -1):
+            bits = np.unpackbits(self.planes[level], count=self.size).view(bool)
+            zeros, earlier = self.zeros[level], np.empty_like(values)
+            earlier[~bits] = values[:zeros]
+            earlier[bits] = values[zeros:] | values.dtype.type(1 << (len(self.zeros) - 1 - level))
+            values = earlier
+        return values.astype(np.uint32)
 
 
 def _encode(path: str, end_id: int, shard_tokens: int):

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"
-HELD_WORDS = 300_000
-HELD_PARTS = 700_000
+HELD_WORDS = 900_000
 
 _LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = re.compile(f"([{re.escape(_MARKS)}]*)([{_LATIN}]*)([{re.escape(_MARKS)}]*)")
+# A comma or full stop after a letter and before a space is a token of its own.
+_WORD_END = re.compile(f"([{_LATIN}])([,.])(?=[ \n])")
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -53,22 +55,28 @@ class WordTokenizer:
         shown = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.shown = str.maketrans({c: shown(c)[0][0] for c in _LATIN + _MARKS})
         self.model = self.tokenizer.model
-        self.parts = _Remembered(self._part, HELD_PARTS)
         self.words = _Remembered(self._word, HELD_WORDS)
 
-    def _part(self, part: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(part.translate(self.shown))], np.uint32).tobytes()
-
     def _word(self, word: str) -> bytes:
-        plain = _PLAIN.fullmatch(word.lower()) if "İ" not in word else None
+        plain = _PLAIN.fullmatch(word)
         if plain:
-            return b"".join([self.parts[p] for p in plain.groups() if p])
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            return array("I", [t.id for p in plain.groups() if p for t in self.model.tokenize(p.translate(self.shown))]).tobytes()
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32)
+        if _is_latin(text):
+            text = _WORD_END.sub(r"\1 \2", text.lower())
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))), np.uint32)
+
+
+def _is_latin(text: str) -> bool:
+    """Whether all characters are below 256, where lower case never depends on a letter's neighbours."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 @cache
