@@ -10,6 +10,8 @@ refresh first when none has been published yet.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,10 +182,12 @@ def validate_star_model(spark: SparkSession, location: str) -> DataFrame:
     return _summary_frame(spark, result.summary())
 
 
-def validate_append_history(spark: SparkSession, location: str) -> DataFrame:
+def validate_append_history(
+    spark: SparkSession, location: str, detected_at: dt.datetime | None = None
+) -> DataFrame:
     """Validate and add this run's exceptions to the kept history; summarise the history."""
     warehouse, run_id, _ = current_run(spark, location)
-    nightly.validate_star_model(warehouse, run_id, keep_history=True)
+    nightly.validate_star_model(warehouse, run_id, detected_at=detected_at, keep_history=True)
     return views.dq_rollup_history(warehouse.read_history())
 
 
@@ -231,7 +235,7 @@ def collect_exceptions(spark: SparkSession, location: str) -> DataFrame:
     """Validate the published model and return the dq_exceptions it wrote."""
     warehouse, run_id, _ = current_run(spark, location)
     nightly.validate_star_model(warehouse, run_id)
-    return warehouse.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS)
+    return warehouse.read_exceptions(run_id)
 
 
 def _rule_hits(spark: SparkSession, location: str, rule_name: str) -> DataFrame:
@@ -437,45 +441,36 @@ INCREMENTAL_FACT = (
 )
 
 
-def _month_index(ts) -> int:
-    return ts.year * 12 + ts.month - 1
-
-
-def _month_start(index: int):
-    import datetime as dt
-
-    return dt.datetime(index // 12, index % 12 + 1, 1, tzinfo=dt.timezone.utc)
-
-
 def incremental_fact_upsert(spark: SparkSession, location: str, batch_months: int = 6) -> DataFrame:
     """Merge the feed into a stored transaction table in load-time batches; return the table.
 
-    Batches are cut every ``batch_months`` calendar months of ``loaded_at``
-    and numbered by their first month, so a later run with more deliveries
-    only merges the new batches; batches already merged are skipped.
+    Each call goes on from the greatest ``loaded_at`` merged before, that time
+    included, so new deliveries and batches missed by a stopped call are
+    merged whatever batch width is used. Merging a record again changes
+    nothing. A batch covers ``batch_months`` calendar months of ``loaded_at``.
     """
     from starmart.functions.amounts import is_refund_flag, signed_amount
     from starmart.functions.dates import date_key, parse_iso_date
     from starmart.plans.upsert import VersionedUpsertTable, loaded_between
 
     feed = read_table(spark, location, "txn_feed")
-    span = feed.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).collect()[0]
     schema = spark.createDataFrame([], INCREMENTAL_FACT).schema
-    table = VersionedUpsertTable(warehouse_for(spark, location), "incremental_fact", schema)
-    if span["lo"] is None:
-        return table.read()
+    table = VersionedUpsertTable(warehouse_for(spark, location), "latest_transactions", schema)
+    done = table.merged_until()
+    todo = feed if done is None else feed.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(done)))
+    months = F.sequence(F.date_trunc("month", F.min("loaded_at")), F.max("loaded_at"), F.make_ym_interval(months=F.lit(batch_months)))
+    cuts = todo.agg(F.transform(months, F.unix_micros).alias("cuts")).first()["cuts"]
     day = parse_iso_date("txn_date")
-    first = _month_index(span["lo"]) // batch_months * batch_months
-    last = _month_index(span["hi"])
-    for start in range(first, last + 1, batch_months):
-        rows = loaded_between(feed, _month_start(start), _month_start(start + batch_months))
-        batch = rows.select(
+    first_id = max(table.committed(), default=0) + 1
+    for i, start in enumerate(cuts or []):
+        end = cuts[i + 1] if i + 1 < len(cuts) else None
+        batch = loaded_between(todo, start, end).select(
             "transaction_id", "account_id", "merchant_id", "loaded_at",
             day.alias("txn_day"), date_key(day).alias("date_key"), "amount",
             is_refund_flag("is_refund").alias("is_refund"),
             signed_amount("amount", "is_refund").alias("signed_amount"),
         )
-        table.merge(batch, start)
+        table.merge(batch, first_id + i)
     return table.read()
 
 
@@ -486,14 +481,6 @@ def inject_feed_defects(spark: SparkSession, location: str, rate: float = 0.02,
     return inject_defects(_feed_txns(spark, location), rate, seed)
 
 
-def generate_feed(spark: SparkSession, location: str, seed: int = 7) -> DataFrame:
-    """A generated transaction feed with as many rows as the feed at ``location``."""
-    from starmart.sources.synthetic import generate_feed as generate
-
-    rows = read_table(spark, location, "txn_feed").count()
-    return generate(spark, rows, seed).transactions
-
-
 # --- streams over a landing folder -----------------------------------------------------
 
 def _stream_target(spark: SparkSession, location: str, name: str):

@@ -30,15 +30,16 @@ from starmart.operators.dimensions import (
 from starmart.operators.facts import build_fact
 from starmart.operators.keys import spread
 from starmart.operators.quality import STANDARD_RULES, Rule, checked_fact, collect_exceptions, summary_row
-from starmart.sources.feed import Feed, fingerprint_frame, read_feed
-from starmart.sources.warehouse import PUBLISHED, Warehouse, new_run_id, warehouse_for
+from starmart.plans.views import follow
+from starmart.sources.feed import Feed, feed_fingerprint, read_feed
+from starmart.sources.warehouse import PUBLISHED, VALIDATION, Warehouse, new_run_id, warehouse_for
 
 BUILD_STEPS = ("stg_transactions", "dim_date", "dim_account", "dim_merchant", "fact_transaction")
 # Steps grouped so that each depends only on earlier groups.
 BUILD_STAGES = (("stg_transactions", "dim_account", "dim_merchant"), ("dim_date", "fact_transaction"))
 DEPENDS_ON = {
     "stg_transactions": (),
-    "dim_date": ("stg_transactions",),
+    "dim_date": (),
     "dim_account": (),
     "dim_merchant": (),
     "fact_transaction": ("stg_transactions", "dim_account", "dim_merchant"),
@@ -116,7 +117,8 @@ def build_star_model(
             staged = spread(schemas.conform(feed.transactions, schemas.STG_TRANSACTIONS))
             finish(step, warehouse.write_table(staged, run_id, step))
         elif step == "dim_date":
-            years = bounds or dominant_year_bounds(stored("stg_transactions"), min_share)
+            dated = stored("stg_transactions") if "stg_transactions" in done else feed.transactions
+            years = bounds or dominant_year_bounds(dated, min_share)
             dim = build_dim_date(warehouse.spark, years)
             rows = warehouse.write_table(dim.coalesce(1) if years else dim, run_id, step)
             finish(step, rows, {"bounds": list(years) if years else None})
@@ -152,6 +154,7 @@ def build_star_model(
                 raise failures[0]
     if publish and all(s in done for s in BUILD_STEPS) and PUBLISHED not in done:
         warehouse.publish(run_id, done["fact_transaction"][0], inputs)
+        follow(warehouse, run_id)
     return result
 
 
@@ -177,6 +180,8 @@ def validate_star_model(
 
     The fact is read once: fact rows and the hits of each predicate rule are
     counted as observed metrics of the same scan that writes the exceptions.
+    Each validation writes a table of its own and readers move to it when it
+    is complete, so a failed or running validation disturbs nobody.
     With ``keep_history`` the run's rows are also added to the exception
     history, replacing earlier rows of the same run time only.
     """
@@ -190,21 +195,23 @@ def validate_star_model(
         *[F.count_if(r.predicate()).alias(f"_r{i}") for i, r in enumerate(predicate_rules)],
     )
     exceptions = collect_exceptions(model, detected_at, rules, checked=checked)
-    warehouse.write_table(exceptions, run_id, "dq_exceptions")
+    table = VALIDATION + new_run_id()
+    warehouse.write_table(exceptions, run_id, table)
     metrics = obs.get
     by_rule = {r.name: 0 for r in rules}
     for i, r in enumerate(predicate_rules):
         by_rule[r.name] = int(metrics.get(f"_r{i}", 0))
     table_rules = [r.name for r in rules if r.table_fn is not None]
     if table_rules:
-        stored = warehouse.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS)
+        stored = warehouse.read_table(run_id, table, schemas.DQ_EXCEPTIONS)
         for row in stored.where(F.col("rule").isin(table_rules)).groupBy("rule").count().collect():
             by_rule[row["rule"]] = int(row["count"])
     total = sum(by_rule.values())
-    warehouse.mark(run_id, "dq_exceptions", total, {"detected_at": detected_at.isoformat()})
     if keep_history:
-        stored = warehouse.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS)
-        warehouse.write_history(stored, detected_at)
+        warehouse.write_history(warehouse.read_table(run_id, table, schemas.DQ_EXCEPTIONS), detected_at)
+    warehouse.mark(run_id, table, total, {"detected_at": detected_at.isoformat()})
+    if PUBLISHED in warehouse.steps(run_id):
+        follow(warehouse, run_id)
     return ValidationResult(run_id, detected_at, int(metrics.get("_fact_rows", 0)), by_rule)
 
 
@@ -248,6 +255,7 @@ def nightly_refresh(
         raise RefreshStopped("stopped after dq_exceptions")
     if PUBLISHED not in steps:
         warehouse.publish(build.run_id, build.row_counts.get("fact_transaction", 0), inputs)
+        follow(warehouse, build.run_id)
     return RefreshResult(build, validation, max_exception_rate)
 
 
@@ -261,7 +269,8 @@ def current_run(
     is also validated when it has no exceptions table yet.
     """
     warehouse = warehouse_for(spark, location)
-    run_id, steps, inputs = warehouse.latest_published_steps(fingerprint_frame(spark, location))
+    inputs = feed_fingerprint(spark, location)
+    run_id, steps = warehouse.latest_published_steps(inputs)
     if run_id is None:
         run_id = nightly_refresh(read_feed(spark, location), warehouse, inputs=inputs).build.run_id
         steps = warehouse.steps(run_id)
@@ -284,7 +293,7 @@ def current_model(spark: SparkSession, location: str) -> StarModel:
 def current_exceptions(spark: SparkSession, location: str) -> DataFrame:
     """The exceptions table of the published model (validated on first use)."""
     warehouse, run_id, _ = current_run(spark, location, validated=True)
-    return warehouse.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS)
+    return warehouse.read_exceptions(run_id)
 
 
 def model_from_feed(

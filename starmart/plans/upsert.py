@@ -17,7 +17,7 @@ ties on the key and order are identical rows, and older rows never win.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,11 @@ class VersionedUpsertTable:
             d["batch_id"]: rows for _, (rows, d) in self._entries().items() if d.get("kind") == "segment"
         }
 
+    def merged_until(self) -> int | None:
+        """The greatest ``order`` time merged so far, in microseconds since 1970 UTC."""
+        times = [d["until"] for _, d in self._entries().values() if d.get("until") is not None]
+        return max(times, default=None)
+
     # --- writing ------------------------------------------------------------------
     def merge(self, batch: DataFrame, batch_id: int) -> int:
         """Merge ``batch`` under ``batch_id``; a committed batch id is left as it is."""
@@ -79,8 +84,10 @@ class VersionedUpsertTable:
         seq = (segments[-1][0] if segments else 0) + 1
         step = f"segment-{seq:012d}"
         rows = latest_versions(batch.select(*self.schema.fieldNames()), self.key, self.order)
+        seen = Observation(f"{self.run_id}-{step}")
+        rows = rows.observe(seen, F.max(F.unix_micros(self.order)).alias("until"))
         count = self.warehouse.write_table(rows, self.run_id, step)
-        self._record(step, count, {"kind": "segment", "seq": seq, "batch_id": batch_id})
+        self._record(step, count, {"kind": "segment", "seq": seq, "batch_id": batch_id, "until": seen.get.get("until")})
         bases = self._bases()
         since_base = seq - (bases[-1][0] if bases else 0)
         if since_base >= self.compact_every:
@@ -118,10 +125,13 @@ class VersionedUpsertTable:
 
 
 def loaded_between(rows: DataFrame, start, end, col: str = "loaded_at") -> DataFrame:
-    """Rows with ``start <= col < end``; either bound may be None. Pushed down to the scan."""
+    """Rows with ``start <= col < end``, in microseconds since 1970 UTC; either bound may be None.
+
+    Both bounds are pushed down to the scan.
+    """
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(col) >= F.lit(start))
+        cond = cond & (F.col(col) >= F.timestamp_micros(F.lit(start)))
     if end is not None:
-        cond = cond & (F.col(col) < F.lit(end))
+        cond = cond & (F.col(col) < F.timestamp_micros(F.lit(end)))
     return rows.where(cond)

@@ -45,33 +45,17 @@ def read_feed(spark: SparkSession, location: str, fmt: str = "parquet") -> Feed:
     )
 
 
-def fingerprint_frame(spark: SparkSession, location: str, fmt: str = "parquet"):
-    """One row, column ``inputs``: a summary of the feed's files (count, size, latest change, names).
+def feed_fingerprint(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
+    """A summary of the feed's files: per table its bytes, number of files and time of the latest change.
 
-    File metadata is listed by the ``binaryFile`` source without reading
-    contents and summarised on the executors, so only one row comes back
-    however many files the feed has. A replaced or appended file changes it.
+    Asks the file system two questions per table and runs no Spark job. A
+    replaced, added or removed file changes the answers.
     """
-    from pyspark.sql import functions as F
-
-    paths = [table_path(location, name, fmt) for name in schemas.FEED_TABLES]
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select("path", "modificationTime", "length")
-    )
-    return files.agg(
-        F.concat_ws(
-            "-",
-            F.count(F.lit(1)),
-            F.sum("length"),
-            F.max("modificationTime").cast("long"),
-            F.sum(F.xxhash64("path", "modificationTime", "length") % 1_000_000_007),
-        ).alias("inputs")
-    )
-
-
-def feed_fingerprint(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
-    """The fingerprint of :func:`fingerprint_frame` as a string."""
-    return fingerprint_frame(spark, location, fmt).collect()[0]["inputs"]
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parts = []
+    for name in schemas.FEED_TABLES:
+        path = hadoop.Path(table_path(location, name, fmt))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        content = files.getContentSummary(path)
+        parts += [content.getLength(), content.getFileCount(), files.getFileStatus(path).getModificationTime()]
+    return "-".join(map(str, parts))

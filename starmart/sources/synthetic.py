@@ -1,49 +1,21 @@
-"""Generated feeds for load tests and demos, and controlled corruption of a real feed.
+"""Controlled corruption of a feed, to try the validation on known defects.
 
-Every random draw is a hash of the seed, a field tag and the row's own id,
-so the output does not depend on partitioning or task order and any slice of
-a large feed can be regenerated on its own. Generation starts from
-``spark.range``, so it runs in parallel at any size.
+Every random draw is a hash of the seed, a field tag and the row itself, so
+the output does not depend on partitioning or task order.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.sources.feed import Feed
 
-# Distributions of the demo feed: regions, segments and the eight demo merchants.
-REGIONS = ["London", "Manchester", "Leeds", "Bristol", "Glasgow"]
-SEGMENTS = ["Retail", "SME", "Corporate", "Private"]
-# Merchant id, name and category of the eight demo merchants.
-MERCHANTS = [
-    (1, "Amazon", "E-commerce"),
-    (2, "Tesco", "Groceries"),
-    (3, "Shell", "Fuel"),
-    (4, "Uber", "Transport"),
-    (5, "Spotify", "Subscriptions"),
-    (6, "British Gas", "Utilities"),
-    (7, "Netflix", "Subscriptions"),
-    (8, "Costa", "Food & Drink"),
-]
-DEFAULT_ROWS = 250_000
 DEFAULT_SEED = 7
-ACCOUNT_COUNT = 5_000
-OPENED_FROM = dt.date(2018, 1, 1)
-OPENED_SPAN_DAYS = 2_500
-TXN_FROM = dt.date(2024, 1, 1)
-TXN_SPAN_DAYS = 364
-MIN_AMOUNT, MAX_AMOUNT = 1.0, 900.0
-REFUND_SHARE = 0.06
 # Defect mix: share of the defective rows taking each defect, and their values.
 DEFECT_RATE = 0.02
 UNKNOWN_MERCHANT_SHARE = 0.4
 NEGATIVE_NON_REFUND_SHARE = 0.3
-GENERATED_UNKNOWN_MERCHANT = 999
 INJECTED_UNKNOWN_MERCHANT = -1
 OUT_OF_RANGE_DATE = "2099-01-01"
 
@@ -56,56 +28,10 @@ def uniform(seed: int, tag: str, *key: Column) -> Column:
     return (h.bitwiseAND(F.lit(_MANTISSA)) / F.lit(float(1 << 52))).cast("double")
 
 
-def randint(seed: int, tag: str, lo: int, hi: int, *key: Column) -> Column:
-    """A uniform integer in ``[lo, hi]``."""
-    return (F.lit(lo) + F.floor(uniform(seed, tag, *key) * (hi - lo + 1))).cast("long")
-
-
-def _pick(values: list[str], draw: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), (draw + 1).cast("int"))
-
-
-def generate_feed(
-    spark: SparkSession, rows: int = DEFAULT_ROWS, seed: int = DEFAULT_SEED, defect_rate: float = DEFECT_RATE
-) -> Feed:
-    """Accounts, merchants and ``rows`` transactions with the demo feed's distributions.
-
-    About ``defect_rate`` of the transactions carry one defect each, so
-    validation has exceptions to find. ``loaded_at`` is the day after the
-    transaction plus a random time of day.
-    """
-    accounts = spark.range(1, ACCOUNT_COUNT + 1).select(
-        F.format_string("AC%06d", F.col("id")).alias("account_id"),
-        _pick(REGIONS, randint(seed, "region", 0, len(REGIONS) - 1, F.col("id"))).alias("region"),
-        _pick(SEGMENTS, randint(seed, "segment", 0, len(SEGMENTS) - 1, F.col("id"))).alias("segment"),
-        F.date_format(
-            F.date_add(F.lit(OPENED_FROM), randint(seed, "opened", 0, OPENED_SPAN_DAYS, F.col("id")).cast("int")),
-            "yyyy-MM-dd",
-        ).alias("opened_on"),
-    )
-    merchants = spark.createDataFrame(MERCHANTS, schemas.MERCHANTS)
-    i = F.col("id")
-    day = F.date_add(F.lit(TXN_FROM), randint(seed, "day", 0, TXN_SPAN_DAYS, i).cast("int"))
-    amount = F.round(F.lit(MIN_AMOUNT) + uniform(seed, "amount", i) * (MAX_AMOUNT - MIN_AMOUNT), 2)
-    base = spark.range(1, rows + 1).select(
-        F.format_string("T%09d", i).alias("transaction_id"),
-        F.format_string("AC%06d", randint(seed, "account", 1, ACCOUNT_COUNT, i)).alias("account_id"),
-        randint(seed, "merchant", 1, len(MERCHANTS), i).alias("merchant_id"),
-        F.date_format(day, "yyyy-MM-dd").alias("txn_date"),
-        amount.cast(schemas.MONEY).alias("amount"),
-        (uniform(seed, "refund", i) < REFUND_SHARE).alias("is_refund"),
-        (
-            F.to_timestamp(F.date_add(day, 1)) + F.make_interval(secs=uniform(seed, "loaded", i) * 86_400)
-        ).alias("loaded_at"),
-    )
-    defective = apply_defects(base, defect_rate, seed, GENERATED_UNKNOWN_MERCHANT, [F.col("transaction_id")])
-    return Feed(accounts, merchants, schemas.conform(defective, schemas.TXN_FEED))
-
-
 def apply_defects(
     txns: DataFrame, rate: float, seed: int, unknown_merchant: int, key: list[Column]
 ) -> DataFrame:
-    """Give about ``rate`` of the rows exactly one defect, in the demo feed's mix.
+    """Give about ``rate`` of the rows exactly one defect.
 
     A defective row takes, with probability 0.4, a merchant id no merchant
     has; with 0.3, a negative amount not flagged as a refund; with 0.3, the

@@ -29,19 +29,15 @@ from starmart import schemas
 from starmart.model import StarModel
 
 WAREHOUSE_CONF = "spark.starmart.warehouse"
-FORMAT_VERSION = 3
+FORMAT_VERSION = 4
 PUBLISHED = "published"
+VALIDATION = "dq_exceptions-"  # followed by an id that sorts by start time
 
 MARKER_SCHEMA = (
     "run_id string, step string, location string, row_count bigint, detail string, written_at timestamp"
 )
 
 
-def markers_schema() -> StructType:
-    """The marker schema as a StructType."""
-    return StructType.fromDDL(MARKER_SCHEMA)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -123,11 +119,27 @@ class Warehouse:
             return []
 
     def steps(self, run_id: str) -> dict[str, tuple[int, dict]]:
-        """Finished steps of a run: step name to (row count, detail)."""
-        return {
+        """Finished steps of a run: step name to (row count, detail).
+
+        Every validation has a table and a marker of its own; the latest
+        finished one stands for the step ``dq_exceptions``.
+        """
+        found = {
             r["step"]: (r["row_count"], json.loads(r["detail"] or "{}"))
             for r in self._markers(f"{self.root}/runs/{run_id}/_done/*")
         }
+        validations = sorted(step for step in found if step.startswith(VALIDATION))
+        if validations:
+            rows, detail = found[validations[-1]]
+            found["dq_exceptions"] = (rows, {**detail, "table": validations[-1]})
+        return {step: v for step, v in found.items() if not step.startswith(VALIDATION)}
+
+    def read_exceptions(self, run_id: str) -> DataFrame:
+        """The exceptions of the latest finished validation of a run; empty before the first."""
+        _, detail = self.steps(run_id).get("dq_exceptions", (0, {}))
+        if not detail:
+            return self.spark.createDataFrame([], schemas.DQ_EXCEPTIONS)
+        return self.read_table(run_id, detail["table"], schemas.DQ_EXCEPTIONS)
 
     def latest_published(self) -> str | None:
         """The most recent published run, or None."""
@@ -139,44 +151,21 @@ class Warehouse:
         steps = {k: [v[0], v[1]] for k, v in self.steps(run_id).items()}
         self.mark(run_id, PUBLISHED, row_count, {"inputs": inputs, "steps": steps})
 
-    def latest_published_steps(
-        self, inputs: str | DataFrame | None = None
-    ) -> tuple[str | None, dict[str, tuple[int, dict]], str | None]:
-        """The most recent published run built from ``inputs``, its steps, and the inputs.
+    def latest_published_steps(self, inputs: str | None = None) -> tuple[str | None, dict[str, tuple[int, dict]]]:
+        """The most recent published run built from ``inputs`` and its steps.
 
         Only the publication markers are read, one per run, each holding a
-        snapshot of its run's steps. ``inputs`` is a fingerprint of the feed
-        files, or a one-row DataFrame computing it (column ``inputs``), which
-        is then read by the same Spark job.
+        snapshot of its run's steps. ``inputs`` is a fingerprint of the feed.
         """
-        pattern = f"{self.root}/runs/*/_done/{PUBLISHED}"
-        fingerprint = inputs if isinstance(inputs, str) or inputs is None else None
-        try:
-            markers = self.spark.read.schema(MARKER_SCHEMA).json(pattern).withColumn(
-                "inputs", F.lit(None).cast("string")
-            )
-        except AnalysisException:
-            markers = None
-        if isinstance(inputs, DataFrame):
-            extra = inputs.select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in markers_schema().fields], "inputs"
-            )
-            frame = extra if markers is None else markers.unionByName(extra)
-            rows = frame.collect()
-            fingerprint = next(r["inputs"] for r in rows if r["inputs"] is not None)
-            rows = [r for r in rows if r["inputs"] is None]
-        else:
-            rows = markers.collect() if markers is not None else []
         published = {}
-        for r in rows:
+        for r in self._markers(f"{self.root}/runs/*/_done/{PUBLISHED}"):
             detail = json.loads(r["detail"] or "{}")
-            if fingerprint is None or detail.get("inputs") == fingerprint:
+            if inputs is None or detail.get("inputs") == inputs:
                 published[r["run_id"]] = detail
         if not published:
-            return None, {}, fingerprint
+            return None, {}
         run_id = max(published)
-        steps = {k: (v[0], v[1]) for k, v in published[run_id].get("steps", {}).items()}
-        return run_id, steps, fingerprint
+        return run_id, {k: (v[0], v[1]) for k, v in published[run_id].get("steps", {}).items()}
 
     def read_table(self, run_id: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.table_path(run_id, name))
@@ -211,7 +200,7 @@ class Warehouse:
         Each run time has its own folder, overwritten as a whole, so a
         repeated run time replaces its rows even when the new run has none.
         """
-        token = detected_at.strftime("%Y%m%dT%H%M%S%f")
+        token = detected_at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         obs = Observation(f"history-{uuid.uuid4().hex[:8]}")
         exceptions.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             f"{self.history_path()}/run={token}"

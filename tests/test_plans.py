@@ -61,7 +61,7 @@ def test_load_time_batches_push_their_filter_to_the_scan(spark, data_dir):
 
     feed = read_table(spark, f"{data_dir}/sf0.001", "txn_feed")
     start = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
-    text = plan_text(loaded_between(feed, start, None).select("transaction_id"))
+    text = plan_text(loaded_between(feed, int(start.timestamp()) * 1_000_000, None).select("transaction_id"))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert pushed and "loaded_at" in pushed[0]
 

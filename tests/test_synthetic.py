@@ -1,4 +1,4 @@
-"""Generated feeds reproduce the demo feed's shape; injected defects keep their mix."""
+"""Injected defects keep their mix."""
 
 from __future__ import annotations
 
@@ -6,33 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from starmart.operators import quality
-from starmart.plans.nightly import model_from_feed
 from starmart.sources.feed import read_feed
-from starmart.sources.synthetic import generate_feed, inject_defects
-
-
-def test_generated_feed_builds_a_model_that_flags_its_defects(spark):
-    feed = generate_feed(spark, 20_000, seed=7)
-    model = model_from_feed(feed)
-    assert model.fact_transaction.count() == 20_000
-    assert model.dim_account.count() == 5_000 and model.dim_merchant.count() == 8
-    resolved = model.fact_transaction.join(model.dim_date.select("date_key"), "date_key", "left_semi").count()
-    assert resolved / 20_000 > 0.9
-    refunds = model.fact_transaction.where("is_refund").agg(F.max("signed_amount")).collect()[0][0]
-    assert refunds <= 0
-    summary = quality.validation_summary(model).collect()[0]
-    assert summary["passed"] is False
-    assert summary["by_rule"]["orphan_merchant"] > 0
-    assert summary["by_rule"]["negative_non_refund"] > 0
-    assert summary["by_rule"]["missing_or_out_of_range_date"] > 0
-    assert 0.01 < summary["exception_rate"] < 0.03
-
-
-def test_generation_is_independent_of_partitioning(spark):
-    a = generate_feed(spark, 3_000, seed=3).transactions
-    b = generate_feed(spark, 3_000, seed=3).transactions.repartition(7)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+from starmart.sources.synthetic import inject_defects
 
 
 def test_injected_defects_follow_the_mix(spark, data_dir):

@@ -43,6 +43,7 @@ def test_batches_and_compaction_equal_a_full_dedupe(spark, data_dir, fresh_wareh
     cuts = [None, dt.datetime(2022, 9, 1, tzinfo=dt.timezone.utc), dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc),
             dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), None]
     table = VersionedUpsertTable(warehouse_for(spark, f"{data_dir}/sf0.001"), "cuts", schemas.TXN_FEED, compact_every=2)
+    cuts = [c and int(c.timestamp()) * 1_000_000 for c in cuts]
     for i in range(len(cuts) - 1):
         table.merge(loaded_between(feed, cuts[i], cuts[i + 1]), i)
     table.merge(loaded_between(feed, cuts[1], cuts[2]), 1)

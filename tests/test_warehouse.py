@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs, schemas
+from starmart.operators.quality import Rule
 from starmart.plans import nightly
+from starmart.plans.nightly import validate_star_model
 from starmart.sources.feed import read_feed
 from starmart.sources.warehouse import warehouse_for
 
@@ -66,7 +68,7 @@ def test_history_keeps_other_runs_and_replaces_a_repeated_run(spark, data_dir, f
     nightly.validate_star_model(wh, run_id, detected_at=t2, keep_history=True)
     hist = wh.read_history()
     per_run = {r["detected_at"]: r["count"] for r in hist.groupBy("detected_at").count().collect()}
-    current = wh.read_table(run_id, "dq_exceptions", schemas.DQ_EXCEPTIONS).count()
+    current = wh.read_exceptions(run_id).count()
     assert per_run == {t1.replace(tzinfo=None): current, t2.replace(tzinfo=None): current}
 
 
@@ -138,11 +140,9 @@ def test_reports_follow_a_replaced_feed(spark, data_dir, fresh_warehouse):
     assert after < before
 
 
-def test_views_follow_a_rebuild_when_tables_are_re_pointed(spark, data_dir, fresh_warehouse):
+def test_views_follow_a_rebuild(spark, data_dir, fresh_warehouse):
     import tempfile
 
-    from starmart.plans.views import register_tables
-
     location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = read_feed(spark, f"{data_dir}/sf0.001")
     source.accounts.write.parquet(f"{location}/accounts.parquet")
@@ -152,7 +152,32 @@ def test_views_follow_a_rebuild_when_tables_are_re_pointed(spark, data_dir, fres
     before = spark.table("vw_monthly_kpi").count()
     source.transactions.where(F.col("txn_date") < "2023").write.mode("overwrite").parquet(f"{location}/txn_feed.parquet")
     jobs.nightly_refresh(spark, location)
-    wh = warehouse_for(spark, location)
-    register_tables(spark, wh, wh.latest_published())
     after = spark.table("vw_monthly_kpi").count()
     assert 0 < after < before
+
+
+def test_a_failed_validation_leaves_the_exceptions_readable(spark, data_dir, fresh_warehouse):
+    location = f"{data_dir}/sf0.001"
+    before = jobs.collect_exceptions(spark, location)
+    rows = before.count()
+    warehouse = warehouse_for(spark, location)
+    broken = Rule("broken", "error", "fails while it is evaluated", lambda: F.raise_error(F.lit("broken")).cast("boolean"))
+    with pytest.raises(Exception, match="broken"):
+        validate_star_model(warehouse, warehouse.latest_published(), rules=[broken])
+    assert jobs.dq_rollup(spark, location).agg(F.sum("exception_count")).first()[0] == rows
+    jobs.validate_star_model(spark, location)
+    assert before.count() == rows
+
+
+def test_upsert_merges_new_deliveries_of_a_merged_window_and_other_batch_widths(spark, data_dir, fresh_warehouse):
+    import tempfile
+
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = read_feed(spark, f"{data_dir}/sf0.001").transactions
+    source.where(F.col("loaded_at") < "2024-08-20").write.parquet(f"{location}/txn_feed.parquet")
+    jobs.incremental_fact_upsert(spark, location, batch_months=2)
+    source.where(F.col("loaded_at") >= "2024-08-20").write.mode("append").parquet(f"{location}/txn_feed.parquet")
+    merged = jobs.incremental_fact_upsert(spark, location, batch_months=12)
+    latest = jobs.dedupe_feed_latest(spark, location)
+    columns = ["transaction_id", "loaded_at", "amount"]
+    assert _rows(merged.select(columns)) == _rows(latest.select(columns))
