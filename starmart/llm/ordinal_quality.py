@@ -70,8 +70,8 @@ def _fit(rows: list, grades: int, rounds: int, decay: float) -> tuple[np.ndarray
     """Weights, thresholds and the fitted rows' scores, by gradient steps scaled per weight."""
     lengths = np.array([len(r["places"]) // 4 for r in rows])
     places = np.concatenate([np.frombuffer(r["places"], np.int32) for r in rows])
-    values = np.concatenate([np.frombuffer(r["values"], np.float32) for r in rows]).astype(np.float64)
-    row_of = np.repeat(np.arange(len(rows)), lengths)
+    values = np.concatenate([np.frombuffer(r["values"], np.float32) for r in rows])
+    row_of = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
     grade = np.array([r["grade"] for r in rows])
     higher = (grade[:, None] > np.arange(grades - 1)[None, :]).astype(float)
     weights = np.zeros((1 << BITS) + SHAPES)
@@ -94,7 +94,7 @@ def fit(
     docs: DataFrame,
     ratings: DataFrame,
     grades: int = 3,
-    sample: int = 12_000,
+    sample: int = 8_000,
     lost_good: float = 0.015,
     rounds: int = 150,
     decay: float = 1e-5,
