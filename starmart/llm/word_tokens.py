@@ -16,7 +16,7 @@ _LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóô
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = re.compile(f"([{re.escape(_MARKS)}]*)([{_LATIN}]*)([{re.escape(_MARKS)}]*)")
 # A comma or full stop after a letter and before a space is a token of its own.
-_WORD_END = re.compile(f"([{_LATIN}])([,.])(?=[ \n])")
+_WORD_END = re.compile(f"([,.])(?=[ \n])(?<=[{_LATIN}][,.])")
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -66,7 +66,7 @@ class WordTokenizer:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
         if _is_latin(text):
-            text = _WORD_END.sub(r"\1 \2", text.lower())
+            text = _WORD_END.sub(r" \1", text.lower())
         return np.frombuffer(b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))), np.uint32)
 
 
