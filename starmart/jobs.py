@@ -342,6 +342,15 @@ def measures_by_month_category(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def all_measures_by_segment_month(spark: SparkSession, location: str) -> DataFrame:
+    """All twelve measures, time comparisons included, over a dense grid of months and segments."""
+    return measures.evaluate_measures(
+        current_model(spark, location),
+        by=("year", "month", "segment"),
+        measures=measures.ALL_MEASURES + measures.TIME_MEASURES,
+    )
+
+
 def exception_measures_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Data-quality measures per merchant category."""
     return measures.evaluate_measures(

@@ -10,8 +10,9 @@ from starmart.functions.dates import parse_iso_date
 from starmart.model import StarModel
 from starmart.operators.dimensions import DEFAULT_MIN_SHARE, calendar_years
 from starmart.operators.facts import join_dimension, star_join
+from starmart.operators.measures import base_measures
+from starmart.operators.periods import compare_periods
 from starmart.operators.quality import STANDARD_RULES, checked_fact, hit_count, rule_hits
-from starmart.operators.time_intelligence import time_comparisons
 from starmart.operators.views import monthly_kpi
 from starmart.schemas import MONEY_SUM
 
@@ -87,14 +88,13 @@ def exception_impact_by_month(model: StarModel) -> DataFrame:
 
 def executive_summary_monthly(model: StarModel) -> DataFrame:
     """Every calendar month: KPIs (zero count when empty), year-to-date and month-over-month."""
-    comparisons = time_comparisons(model, "month")
     kpi = monthly_kpi(model).drop("month_name")
-    return comparisons.join(kpi, ["year", "month"], "left").select(
+    return compare_periods(kpi, "month", (), model.calendar).select(
         "year",
         "month",
         F.date_format(F.make_date("year", "month", F.lit(1)), "MMM").alias("month_name"),
         F.coalesce(F.col("txn_count"), F.lit(0)).cast("bigint").alias("txn_count"),
-        kpi["net_revenue"],
+        "net_revenue",
         "avg_ticket",
         "refund_rate",
         "net_revenue_ytd",
@@ -104,11 +104,9 @@ def executive_summary_monthly(model: StarModel) -> DataFrame:
 
 def spend_by_region_segment_month(model: StarModel) -> DataFrame:
     """Monthly count, net revenue and refunds per region and segment; nothing dropped."""
-    detail = star_join(model, date_cols=("year", "month"), account_cols=("region", "segment"))
-    return detail.groupBy("year", "month", "region", "segment").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("signed_amount").cast(MONEY_SUM).alias("net_revenue"),
-        F.count_if("is_refund").alias("refund_count"),
+    slices = ("year", "month", "region", "segment")
+    return base_measures(model, slices).select(
+        *slices, F.col("total_transactions").alias("txn_count"), "net_revenue", "refund_count"
     )
 
 
@@ -185,14 +183,16 @@ def account_activity_summary(transactions: DataFrame, accounts: DataFrame) -> Da
 def merchant_revenue_share(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per merchant id (null included): count, net revenue, share of total net revenue, known.
 
-    The grand total is one number, computed by its own aggregate and passed
-    back as a literal rather than by a window over every merchant.
+    The feed is read once, into a checkpointed row per merchant. The grand
+    total is the sum of those rows and is passed back as a literal.
     """
-    signed = transactions.select("merchant_id", signed_amount("amount", "is_refund").alias("s"))
-    total = signed.agg(F.sum("s").cast(MONEY_SUM).alias("t")).collect()[0]["t"]
-    per_merchant = signed.groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("s").cast(MONEY_SUM).alias("net_revenue")
+    per_merchant = (
+        transactions.select("merchant_id", signed_amount("amount", "is_refund").alias("s"))
+        .groupBy("merchant_id")
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("s").cast(MONEY_SUM).alias("net_revenue"))
+        .checkpoint(eager=True)
     )
+    total = per_merchant.agg(F.sum("net_revenue").cast(MONEY_SUM).alias("t")).first()["t"]
     share = ratio(F.col("net_revenue"), F.lit(total).cast(MONEY_SUM)) if total is not None else F.lit(None)
     return _known(per_merchant, merchants, "merchant_id").select(
         "merchant_id", "txn_count", "net_revenue", share.cast("double").alias("share_of_net"), "known"

@@ -69,3 +69,19 @@ def test_load_time_batches_push_their_filter_to_the_scan(spark, data_dir):
 def test_top_merchants_limit_each_month_before_the_shuffle(spark, data_dir):
     text = plan_text(jobs.top_merchants_by_month(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "net_revenue_ly_by_month",
+        "time_intelligence_by_region_month",
+        "net_revenue_ytd_by_day",
+        "executive_summary_monthly",
+        "all_measures_by_segment_month",
+    ],
+)
+def test_period_comparisons_read_the_fact_once(spark, data_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in text.splitlines() if line.startswith("Location") and "fact_transaction" in line]
+    assert len(scans) == 1
