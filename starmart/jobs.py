@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators import approx, feed_checks, measures, reports, time_intelligence, views
-from starmart.operators.dimensions import calendar_year_bounds as _calendar_year_bounds
+from starmart.operators import approx, as_of, feed_checks, measures, reports, time_intelligence, views
+from starmart.operators.dimensions import calendar_year_bounds as _calendar_year_bounds, dominant_year_bounds
 from starmart.operators.facts import transaction_detail as _transaction_detail
 from starmart.operators.keys import spread
 from starmart.operators.quality import (
@@ -27,6 +27,7 @@ from starmart.operators.quality import (
     repeated_transaction_rule,
 )
 from starmart.plans import nightly
+from starmart.plans.deliveries import DEFAULT_MAX_EXCEPTION_RATE, load_deliveries
 from starmart.plans.nightly import current_exceptions, current_model, current_run
 from starmart.plans.views import register_reporting_views as _register_views
 from starmart.sources.feed import feed_fingerprint, read_feed, read_table
@@ -136,8 +137,22 @@ def _built_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def stage_feed(spark: SparkSession, location: str) -> DataFrame:
-    """Write the raw feed unchanged as stg_transactions and return the stored copy."""
-    return _built_table(spark, location, "stg_transactions")
+    """Replace the staged copy of the raw feed and return it as readers now see it."""
+    _build_steps(spark, location, ("stg_transactions",))
+    return staged_feed(spark, location)
+
+
+def staged_feed(spark: SparkSession, location: str) -> DataFrame:
+    """The newest staged copy of the raw feed, from staging alone or from a model build."""
+    return warehouse_for(spark, location).read_newest("stg_transactions", schemas.STG_TRANSACTIONS)
+
+
+def gated_delivery_load(
+    spark: SparkSession, location: str, max_exception_rate: float = DEFAULT_MAX_EXCEPTION_RATE
+) -> DataFrame:
+    """Validate each day's delivery and let readers see it only if its exception rate is acceptable."""
+    warehouse, run_id, _ = current_run(spark, location)
+    return load_deliveries(warehouse, run_id, max_exception_rate)
 
 
 def build_dim_date(spark: SparkSession, location: str) -> DataFrame:
@@ -297,6 +312,19 @@ def register_reporting_views(spark: SparkSession, location: str) -> DataFrame:
     return _register_views(spark, warehouse, run_id)
 
 
+# --- the past ------------------------------------------------------------------------
+
+def revenue_as_known_at_month_end(spark: SparkSession, location: str) -> DataFrame:
+    """The monthly revenue report as it stood at each past month end."""
+    return as_of.revenue_as_known_at_month_end(_feed_txns(spark, location))
+
+
+def backfill_validation_history(spark: SparkSession, location: str) -> DataFrame:
+    """The exceptions per rule that monthly validations would have found since the feed began."""
+    feed = _feed(spark, location)
+    return as_of.validation_history(feed.transactions, feed.accounts, feed.merchants)
+
+
 # --- reports on the published model ------------------------------------------------
 
 def transaction_detail(spark: SparkSession, location: str) -> DataFrame:
@@ -492,52 +520,76 @@ def inject_feed_defects(spark: SparkSession, location: str, rate: float = 0.02,
 
 # --- streams over a landing folder -----------------------------------------------------
 
-def _stream_target(spark: SparkSession, location: str, name: str):
+# Each job reads everything that has landed since it last ran, in batches of at most
+# ``max_files`` files, and goes on from its checkpoint into the same stored table.
+
+def _stream_target(spark: SparkSession, location: str, name: str, landing: str):
     from starmart.streaming.feed_stream import StreamTarget
 
-    return StreamTarget.new(warehouse_for(spark, location), name)
+    return StreamTarget.of(warehouse_for(spark, location), name, landing)
 
 
-def stream_feed_to_fact(spark: SparkSession, location: str, landing: str) -> DataFrame:
+def stream_feed_to_fact(
+    spark: SparkSession, location: str, landing: str, max_files: int | None = None
+) -> DataFrame:
     """Append every record landed in ``landing`` to a stored fact; masters come from ``location``."""
     from starmart.streaming import feed_stream
 
     feed = read_feed(spark, location)
-    target = _stream_target(spark, location, "fact")
-    return feed_stream.stream_fact_load(spark, landing, feed.accounts, feed.merchants, target)
+    target = _stream_target(spark, location, "fact", landing)
+    return feed_stream.stream_fact_load(spark, landing, feed.accounts, feed.merchants, target, max_files)
 
 
-def stream_dedupe_upsert(spark: SparkSession, location: str, landing: str) -> DataFrame:
+def stream_dedupe_upsert(
+    spark: SparkSession, location: str, landing: str, max_files: int | None = None
+) -> DataFrame:
     """Keep the latest version of each landed transaction in a stored table."""
     from starmart.streaming import feed_stream
 
-    return feed_stream.stream_latest_versions(spark, landing, _stream_target(spark, location, "latest"))
+    target = _stream_target(spark, location, "latest", landing)
+    return feed_stream.stream_latest_versions(spark, landing, target, max_files)
 
 
-def stream_exceptions(spark: SparkSession, location: str, landing: str) -> DataFrame:
-    """Store the rule hits of every landed record as it arrives."""
+def stream_exceptions(
+    spark: SparkSession,
+    location: str,
+    landing: str,
+    years: tuple[int, int] | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Store the rule hits of every landed record as it arrives.
+
+    The calendar spans ``years``, or else the years that dominate the feed in ``location``.
+    """
     from starmart.streaming import feed_stream
 
     feed = read_feed(spark, location)
-    target = _stream_target(spark, location, "exceptions")
-    return feed_stream.stream_exceptions_load(spark, landing, feed.accounts, feed.merchants, target)
+    name = "exceptions" if years is None else f"exceptions-{years[0]}-{years[1]}"
+    target = _stream_target(spark, location, name, landing)
+    calendar = years or dominant_year_bounds(feed.transactions)
+    return feed_stream.stream_exceptions_load(
+        spark, landing, feed.accounts, feed.merchants, target, calendar, max_files
+    )
 
 
-def stream_daily_spend(spark: SparkSession, location: str, landing: str) -> DataFrame:
+def stream_daily_spend(
+    spark: SparkSession, location: str, landing: str, max_files: int | None = None
+) -> DataFrame:
     """Keep running daily totals of the landed records stored."""
     from starmart.streaming import feed_stream
 
-    return feed_stream.stream_daily_spend(spark, landing, _stream_target(spark, location, "daily"))
+    target = _stream_target(spark, location, "daily", landing)
+    return feed_stream.stream_daily_spend(spark, landing, target, max_files)
 
 
 def stream_daily_spend_with_watermark(
-    spark: SparkSession, location: str, landing: str, lateness: str = "7 days"
+    spark: SparkSession, location: str, landing: str, lateness: str = "7 days", max_files: int | None = None
 ) -> DataFrame:
     """Store each day's totals once the day is final; records later than ``lateness`` are dropped."""
     from starmart.streaming import feed_stream
 
-    target = _stream_target(spark, location, "daily-final")
-    return feed_stream.stream_daily_spend_finalised(spark, landing, target, lateness)
+    target = _stream_target(spark, location, f"daily-final-{lateness.replace(' ', '-')}", landing)
+    return feed_stream.stream_daily_spend_finalised(spark, landing, target, lateness, max_files)
 
 
 def correction_impact_by_month(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart import schemas
 from starmart.functions.amounts import is_refund_flag, signed_amount
@@ -51,13 +52,15 @@ def build_fact(
     dim_merchant: DataFrame,
     account_rows: int | None = None,
     merchant_rows: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The seven-column transaction fact.
 
     Every feed row is kept, bad ones included, so validation can find them;
     an id repeated in an extract multiplies rows. ``date_key`` comes from the
     strict date parse without consulting the calendar, the refund flag reads
-    null as false, and refunds are negated into ``signed_amount``.
+    null as false, and refunds are negated into ``signed_amount``. ``keep``
+    names further columns of ``transactions`` to carry along.
     """
     parsed = transactions.select(
         "transaction_id",
@@ -66,12 +69,13 @@ def build_fact(
         date_key(parse_iso_date("txn_date")).alias("date_key"),
         "amount",
         is_refund_flag("is_refund").alias("is_refund"),
+        *keep,
     )
     with_account = lookup_key(parsed, dim_account, "account_id", "account_key", account_rows)
     with_both = lookup_key(with_account, dim_merchant, "merchant_id", "merchant_key", merchant_rows)
     return schemas.conform(
         with_both.withColumn("signed_amount", signed_amount("amount", "is_refund")),
-        schemas.FACT_TRANSACTION,
+        StructType([*schemas.FACT_TRANSACTION.fields, *[transactions.schema[c] for c in keep]]),
     )
 
 

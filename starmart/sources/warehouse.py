@@ -170,6 +170,11 @@ class Warehouse:
     def read_table(self, run_id: str, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.table_path(run_id, name))
 
+    def read_newest(self, name: str, schema: StructType) -> DataFrame:
+        """The newest finished copy of a table, whichever run wrote it; empty before the first."""
+        runs = [r["run_id"] for r in self._markers(f"{self.root}/runs/*/_done/{name}")]
+        return self.read_table(max(runs), name, schema) if runs else self.spark.createDataFrame([], schema)
+
     def read_model(self, run_id: str, steps: dict[str, tuple[int, dict]] | None = None) -> StarModel:
         """The stored model of a run, with the sizes and calendar bounds its markers hold."""
         steps = steps if steps is not None else self.steps(run_id)

@@ -14,6 +14,7 @@ micro-batch.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import schemas
 from starmart.functions.amounts import is_refund_flag, signed_amount
 from starmart.functions.dates import date_key, parse_iso_date
+from starmart.operators.feed_checks import load_day
 from starmart.operators.keys import broadcast_if_small
 from starmart.plans.upsert import VersionedUpsertTable
 from starmart.schemas import MONEY_SUM
-from starmart.sources.warehouse import Warehouse, new_run_id
+from starmart.sources.warehouse import Warehouse
 
 STREAM_FACT = (
     "transaction_id string, account_id string, merchant_id bigint, account_known boolean, "
@@ -37,7 +39,6 @@ STREAM_FACT = (
 )
 STREAM_EXCEPTIONS = "transaction_id string, loaded_at timestamp, rule string, severity string"
 STREAM_DAILY = "txn_day date, txn_count bigint, net_amount decimal(28,2)"
-DEFAULT_YEARS = (2022, 2024)
 
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,13 +56,16 @@ def known_ids(master: DataFrame, col: str, flag: str) -> DataFrame:
     once here and broadcast to every micro-batch only within the row bound;
     a larger lookup is joined by shuffle.
     """
-    ids = master.select(col).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    stored = ids.checkpoint(eager=True)
+    ids = master.select(col).where(F.col(col).isNotNull()).distinct()
+    stored = ids.select(col, F.lit(0).cast("bigint").alias("_salt"), F.lit(True).alias(flag)).checkpoint(eager=True)
     return broadcast_if_small(stored, stored.count())
 
 
 def _flag_known(stream: DataFrame, ids: DataFrame, col: str, flag: str) -> DataFrame:
-    return stream.join(ids, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    # Null ids match nothing. Salted, they spread over all tasks when the join is a shuffle.
+    salt = F.when(F.col(col).isNull(), F.xxhash64("transaction_id", "loaded_at")).otherwise(F.lit(0))
+    flagged = stream.withColumn("_salt", salt).join(ids, [col, "_salt"], "left").drop("_salt")
+    return flagged.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def fact_rows(stream: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -85,14 +89,15 @@ def fact_rows(stream: DataFrame, accounts: DataFrame, merchants: DataFrame) -> D
 
 
 def exception_rows(
-    stream: DataFrame, accounts: DataFrame, merchants: DataFrame, years: tuple[int, int] = DEFAULT_YEARS
+    stream: DataFrame, accounts: DataFrame, merchants: DataFrame, years: tuple[int, int] | None
 ) -> DataFrame:
     """One row per rule a delivered record breaks, checked as it arrives.
 
-    Without a built calendar, the date rule accepts the years ``years``.
+    ``years`` are the first and last year of the reporting calendar; without
+    a calendar every record breaks the date rule.
     """
     facts = fact_rows(stream, accounts, merchants)
-    lo, hi = years
+    lo, hi = years or (1, 0)
     checks: list[tuple[str, str, Column]] = [
         ("orphan_merchant", "error", ~F.col("merchant_known")),
         ("orphan_account", "error", ~F.col("account_known")),
@@ -120,6 +125,11 @@ def daily_spend_totals(stream: DataFrame) -> DataFrame:
     )
 
 
+def _utc_midnight(day: Column) -> Column:
+    """The start of a day in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+
+
 def daily_spend_finalised(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Daily totals emitted once per day, after ``lateness``; later records are dropped.
 
@@ -136,7 +146,7 @@ def daily_spend_finalised(stream: DataFrame, lateness: str = "7 days") -> DataFr
     allowance = F.expr(f"INTERVAL {lateness}")
     return (
         stream.select(
-            F.to_timestamp(parse_iso_date("txn_date")).alias("txn_ts"),
+            _utc_midnight(parse_iso_date("txn_date")).alias("txn_ts"),
             "loaded_at",
             signed_amount("amount", "is_refund").alias("s"),
         )
@@ -148,7 +158,7 @@ def daily_spend_finalised(stream: DataFrame, lateness: str = "7 days") -> DataFr
         .withWatermark("txn_ts", lateness)
         .groupBy("txn_ts")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("s").cast(MONEY_SUM).alias("net_amount"))
-        .select(F.to_date("txn_ts").alias("txn_day"), "txn_count", "net_amount")
+        .select(load_day("txn_ts").alias("txn_day"), "txn_count", "net_amount")
     )
 
 
@@ -157,15 +167,19 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 @dataclass
 class StreamTarget:
-    """Where one streaming job keeps its checkpoint and its output."""
+    """Where one streaming job keeps its checkpoint and its output.
+
+    The place depends only on the job's name and its landing folder, so a job
+    that is started again goes on from its checkpoint into the same table.
+    """
 
     warehouse: Warehouse
     name: str
     stream_run: str
 
     @classmethod
-    def new(cls, warehouse: Warehouse, name: str) -> StreamTarget:
-        return cls(warehouse, name, new_run_id())
+    def of(cls, warehouse: Warehouse, name: str, landing: str) -> StreamTarget:
+        return cls(warehouse, name, hashlib.sha1(landing.encode()).hexdigest()[:16])
 
     @property
     def base(self) -> str:
@@ -225,7 +239,7 @@ def run_available(
 
 def stream_fact_load(
     spark: SparkSession, landing: str, accounts: DataFrame, merchants: DataFrame, target: StreamTarget,
-    max_files_per_trigger: int | None = 1, writer: BatchWriter | None = None,
+    max_files_per_trigger: int | None = None, writer: BatchWriter | None = None,
 ) -> DataFrame:
     """Append every landed record to the stored stream fact; return the stored rows."""
     facts = fact_rows(read_feed_stream(spark, landing, max_files_per_trigger), accounts, merchants)
@@ -235,7 +249,7 @@ def stream_fact_load(
 
 def stream_exceptions_load(
     spark: SparkSession, landing: str, accounts: DataFrame, merchants: DataFrame, target: StreamTarget,
-    years: tuple[int, int] = DEFAULT_YEARS, max_files_per_trigger: int | None = 1,
+    years: tuple[int, int] | None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append the rule hits of every landed record; return the stored hits."""
     hits = exception_rows(read_feed_stream(spark, landing, max_files_per_trigger), accounts, merchants, years)
@@ -244,7 +258,7 @@ def stream_exceptions_load(
 
 
 def stream_latest_versions(
-    spark: SparkSession, landing: str, target: StreamTarget, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, target: StreamTarget, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert every landed record by transaction id, later deliveries winning; return the table."""
     table = target.upsert_table()
@@ -257,7 +271,7 @@ def stream_latest_versions(
 
 
 def stream_daily_spend(
-    spark: SparkSession, landing: str, target: StreamTarget, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, target: StreamTarget, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the running daily totals stored, rewritten after every batch; return them."""
     totals = daily_spend_totals(read_feed_stream(spark, landing, max_files_per_trigger))
@@ -267,7 +281,7 @@ def stream_daily_spend(
 
 def stream_daily_spend_finalised(
     spark: SparkSession, landing: str, target: StreamTarget, lateness: str = "7 days",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append each day's totals once it is final; return the finalised days."""
     days = daily_spend_finalised(read_feed_stream(spark, landing, max_files_per_trigger), lateness)

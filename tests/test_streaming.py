@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart import schemas
+from starmart import jobs, schemas
 from starmart.operators.feed_checks import dedupe_feed_latest
 from starmart.sources.warehouse import warehouse_for
 from starmart.streaming import feed_stream as fs
@@ -61,7 +61,7 @@ def _all_rows(spark):
 
 
 def _target(spark, name):
-    return fs.StreamTarget.new(warehouse_for(spark, "/made-up/landing"), name)
+    return fs.StreamTarget.of(warehouse_for(spark, "/made-up/landing"), name, "/made-up/landing")
 
 
 def test_fact_stream_holds_each_record_once(spark, fresh_warehouse, landing, masters):
@@ -92,13 +92,22 @@ def test_fact_stream_resumes_after_stops(spark, fresh_warehouse, landing, master
 
     for writer in (failing(1, False), failing(2, True)):
         with pytest.raises(StreamingQueryException):
-            fs.stream_fact_load(spark, landing, *masters, target, writer=writer)
+            fs.stream_fact_load(spark, landing, *masters, target, 1, writer)
     out = fs.stream_fact_load(spark, landing, *masters, target)
     plain = fs.stream_fact_load(spark, landing, *masters, _target(spark, "plain"))
     assert out.count() == 9
     assert out.exceptAll(plain).count() == 0 and plain.exceptAll(out).count() == 0
 
 
+def test_stream_job_called_again_adds_only_new_deliveries(spark, fresh_warehouse, landing, data_dir):
+    location = f"{data_dir}/sf0.001"
+    assert jobs.stream_feed_to_fact(spark, location, landing).count() == 9
+    assert jobs.stream_feed_to_fact(spark, location, landing).count() == 9
+    late = spark.createDataFrame([_row("T8", "A1", 1, "2024-03-11", "1.00", False, 300)], schemas.TXN_FEED)
+    late.write.parquet(landing.replace("*", "3"))
+    assert jobs.stream_feed_to_fact(spark, location, landing, max_files=1).count() == 10
+
+
 def test_upsert_stream_keeps_latest_versions(spark, fresh_warehouse, landing):
     out = fs.stream_latest_versions(spark, landing, _target(spark, "latest"))
     expected = dedupe_feed_latest(_all_rows(spark))

@@ -181,3 +181,30 @@ def test_upsert_merges_new_deliveries_of_a_merged_window_and_other_batch_widths(
     latest = jobs.dedupe_feed_latest(spark, location)
     columns = ["transaction_id", "loaded_at", "amount"]
     assert _rows(merged.select(columns)) == _rows(latest.select(columns))
+
+
+def test_staging_replaces_what_readers_see(spark, fresh_warehouse, data_dir):
+    location = f"{data_dir}/odd"
+    warehouse = warehouse_for(spark, location)
+    feed = read_feed(spark, location)
+    older = type(feed)(feed.accounts, feed.merchants, feed.transactions.limit(3))
+    nightly.build_star_model(older, warehouse, steps=("stg_transactions",), publish=False)
+    assert jobs.staged_feed(spark, location).count() == 3
+    assert jobs.stage_feed(spark, location).count() == feed.transactions.count()
+    assert jobs.staged_feed(spark, location).count() == feed.transactions.count()
+
+
+def test_deliveries_are_published_or_held_back_whole(spark, fresh_warehouse, data_dir):
+    location = f"{data_dir}/odd"
+    fact = jobs.build_fact_transaction(spark, location).drop("account_key", "merchant_key")
+    warehouse = warehouse_for(spark, location)
+    for _ in range(2):
+        gate = jobs.gated_delivery_load(spark, location, max_exception_rate=0.2).collect()
+        shown, held = (
+            warehouse.read_newest(name, schemas.FACT_TRANSACTION).drop("account_key", "merchant_key")
+            for name in ("published_fact", "held_back_fact")
+        )
+        assert shown.count() == sum(r["fact_rows"] for r in gate if r["published"])
+        assert held.count() == sum(r["fact_rows"] for r in gate if not r["published"])
+        both = shown.unionByName(held)
+        assert both.exceptAll(fact).count() == 0 and fact.exceptAll(both).count() == 0
