@@ -28,28 +28,26 @@ HELD_WORDS = 400_000
 WORDS_AT_ONCE = 20_000
 
 CONTRACT = """
-with recursive line(word, ids, ranks) as (
-    select word, list(id order by place), list(coalesce(merged, 2147483647) order by place)
-    from (select *, lead(id) over (partition by word order by place) as next from bytes) pairs
-    left join merges on merges.first = pairs.id and merges.second = pairs.next
+with recursive line(word, ids, ranks, least_rank) as (
+    select word, list(id order by place), list(coalesce(merged, 2147483647) order by place),
+        min(coalesce(merged, 2147483647))
+    from bytes left join merges on merges.first = bytes.id and merges.second = bytes.next
     group by word
     union all
-    select word,
-        ids[1:best - 1] || [least_rank] || ids[best + 2:],
-        ranks[1:greatest(best - 2, 0)]
-            || case when best > 1 then [coalesce(before.merged, 2147483647)] else [] end
-            || [coalesce(behind.merged, 2147483647)] || ranks[best + 2:]
-    from (
-        select *, list_position(ranks, least_rank) as best
-        from (select *, list_min(ranks) as least_rank from line)
-        where least_rank < 2147483647
-    ) pair
-    left join merges before on best > 1 and before.first = ids[best - 1] and before.second = least_rank
-    left join merges behind on behind.first = least_rank and behind.second = ids[best + 2]
+    select word, ids, ranks, list_min(ranks) from (
+        select word,
+            ids[1:best - 1] || [least_rank] || ids[best + 2:] as ids,
+            ranks[1:greatest(best - 2, 0)]
+                || case when best > 1 then [coalesce(before.merged, 2147483647)] else [] end
+                || [coalesce(behind.merged, 2147483647)] || ranks[best + 2:] as ranks
+        from (select *, list_position(ranks, least_rank) as best from line where least_rank < 2147483647) pair
+        left join merges before on best > 1 and before.first = ids[best - 1] and before.second = least_rank
+        left join merges behind on behind.first = least_rank and behind.second = ids[best + 2]
+    ) contracted
 ),
 done as (
     select word, ids, generate_subscripts(ids, 1) as place, unnest(ids) as id
-    from line where list_min(ranks) = 2147483647
+    from line where least_rank = 2147483647
 )
 select word, any_value(ids) as ids, string_agg(shown, '' order by place) as decoded
 from done join vocabulary using (id)
@@ -73,7 +71,8 @@ class ByteTokenizer:
         ranks = read_ranks(path)
         self.split = regex.compile(PATTERN).findall
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.ids: dict[str, bytes] = {}
+        self.decoded: dict[str, bytes] = {}
         merges = [
             (ranks[token[:i]], ranks[token[i:]], rank)
             for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
@@ -94,27 +93,37 @@ class ByteTokenizer:
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         lengths = np.array([len(r) for r in raw])
         ends = np.cumsum(lengths)
+        ids = self.single[np.frombuffer(b"".join(raw), np.uint8)]
+        following = np.append(ids[1:], np.int32(-1))
+        following[ends - 1] = -1
         self._table(
             "bytes",
             word=pa.array(np.repeat(np.arange(len(raw), dtype=np.int32), lengths)),
-            place=pa.array((np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)).astype(np.int64)),
-            id=pa.array(self.single[np.frombuffer(b"".join(raw), np.uint8)]),
+            place=pa.array(np.arange(len(ids))),
+            id=pa.array(ids),
+            next=pa.array(following),
         )
-        found = self.database.sql(CONTRACT).to_arrow_table()
-        for word, ids, decoded in zip(*(found.column(c).to_pylist() for c in ("word", "ids", "decoded"))):
-            self.words[words[word]] = np.array(ids, "<u4").tobytes(), decoded.encode("latin-1")
+        for batch in self.database.sql(CONTRACT).to_arrow_table().to_batches():
+            lists = batch.column("ids")
+            numbers = lists.flatten().to_numpy().astype("<u4").tobytes()
+            stops = (4 * np.cumsum(lists.value_lengths().to_numpy())).tolist()
+            start = 0
+            for word, stop, decoded in zip(batch.column("word").to_pylist(), stops, batch.column("decoded").to_pylist()):
+                self.ids[words[word]] = numbers[start:stop]
+                self.decoded[words[word]] = decoded.encode("latin-1")
+                start = stop
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """For each text its ids, as little-endian unsigned 32-bit integers, and the bytes they decode to."""
         parts = [self.split(t) for t in texts]
-        if len(self.words) > HELD_WORDS:
-            self.words.clear()
-        new = list({w for own in parts for w in own if w not in self.words})
+        if len(self.ids) > HELD_WORDS:
+            self.ids.clear()
+            self.decoded.clear()
+        new = [w for w in set().union(*parts) if w not in self.ids]
         for at in range(0, len(new), WORDS_AT_ONCE):
             self._learn(new[at : at + WORDS_AT_ONCE])
         for own in parts:
-            found = [self.words[w] for w in own]
-            yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
+            yield b"".join(map(self.ids.__getitem__, own)), b"".join(map(self.decoded.__getitem__, own))
 
 
 @cache
