@@ -27,6 +27,7 @@ from starmart.operators.quality import (
     repeated_transaction_rule,
 )
 from starmart.plans import nightly
+from starmart.plans.constrained import load_constrained
 from starmart.plans.deliveries import DEFAULT_MAX_EXCEPTION_RATE, load_deliveries
 from starmart.plans.nightly import current_exceptions, current_model, current_run
 from starmart.plans.views import register_reporting_views as _register_views
@@ -155,6 +156,13 @@ def gated_delivery_load(
     return load_deliveries(warehouse, run_id, max_exception_rate)
 
 
+def load_constrained_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Write a model that meets every declared constraint, rejected rows apart; return its fact."""
+    warehouse = warehouse_for(spark, location)
+    run_id = load_constrained(read_feed(spark, location), warehouse)
+    return warehouse.read_table(run_id, "fact_transaction", schemas.FACT_TRANSACTION)
+
+
 def build_dim_date(spark: SparkSession, location: str) -> DataFrame:
     """Write and return the gap-free reporting calendar."""
     return _built_table(spark, location, "dim_date")
