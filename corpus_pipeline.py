@@ -38,7 +38,7 @@ def language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, percent=80)
     return _only(docs, groups.where("kept").select(F.col("id").alias("doc_id")))
 
 

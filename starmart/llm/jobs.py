@@ -19,7 +19,7 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """The near-duplicate group of every document and whether the document is the one kept."""
     docs = spark.read.parquet(f"{location}/documents.parquet")
-    return near_duplicate_groups(docs).withColumnRenamed("id", "doc_id")
+    return near_duplicate_groups(docs, percent=85).withColumnRenamed("id", "doc_id")
 
 
 def graded_documents(spark: SparkSession, location: str) -> DataFrame:

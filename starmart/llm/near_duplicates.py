@@ -196,7 +196,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
 ) -> DataFrame:
     """``id, n_shingles, component_id, kept`` for every document.
 

@@ -12,6 +12,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starmart.llm import (
     byte_tokens, curve_packing, language_models, licences, ordinal_quality, quality_rules, url_lists, vector_search, wavelet_shards,
 )
@@ -71,7 +72,8 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 140)}}
 
 
-def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, texts):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, texts, percent):
     sets = {}
     for i, t in texts.items():
         w = _words(t)
@@ -79,14 +81,22 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, texts):
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if v == old else v for k, v in group.items()}
-    got = {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicate_groups(docs).collect()}
+    got = {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicate_groups(docs, percent=percent).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_one_of_two_copies_that_share_four_fifths(spark):
+    words = _prose(70, 104, "an er the ou st ing").split()
+    words = [f"{w}{i}" for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:50] + ["changed"] + words[51:80] + ["again"] + words[81:])), (3, _prose(71, 104, "an er the ou"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_languages_are_told_apart_on_held_out_texts(docs, texts):
     learned = docs.where("doc_id % 4 != 2")
     models = language_models.calibrate(language_models.learn(learned), learned)
