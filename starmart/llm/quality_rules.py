@@ -3,10 +3,12 @@
 Each rule measures one fault of a text (symbol noise, repeated lines, repeated
 phrases, odd word lengths) and rejects documents beyond a cut-off. The cut-offs
 are selected on labelled documents, separately for every language: a cut-off is
-allowed only if the exact binomial bound shows, at the chosen confidence and
-corrected for the number of cut-offs tried, that it rejects no more than a
-small share of good documents. Of the allowed ones the strictest is used; where
-the labels cannot prove any, the rule stays silent.
+allowed only if the exact binomial bound shows, at the chosen confidence, that
+it rejects no more than a small share of good documents. Cut-offs are tried from
+the loosest to the strictest up to the first that fails, so their number costs
+no confidence. The rules share the loss and the doubt. A language whose labels
+are too few for all rules tries only the first ones, which then share both among
+themselves; with about 300 good documents or fewer no rule can be proven.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ WORD = r"([^\x20\x09-\x0D]+)"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 3
 
-# The fault that each rule measures, as a ratio of the stored counts.
+# The fault that each rule measures, as a ratio of the stored counts; the first rules are tried where labels are few.
 FAULTS = {
     "symbols": "n_symbols / greatest(word_chars, 1)",
     "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
@@ -129,20 +131,33 @@ def select_cutoffs(measured: DataFrame, labels: DataFrame, lost_good: float = 0.
     labelled with quality 1 and toxic 0.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    faults = F.array(*(F.struct(F.lit(rule).alias("rule"), F.expr(ratio).alias("fault")) for rule, ratio in FAULTS.items()))
+    faults = F.array(
+        *(F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("place"), F.expr(ratio).alias("fault")) for i, (rule, ratio) in enumerate(FAULTS.items()))
+    )
     held = (
         measured.where("doc_id is not null").join(good, "doc_id", "left_semi")
         .select(F.coalesce("lang", F.lit("")).alias("stratum"), F.explode(faults).alias("f"))
-        .groupBy("stratum", "f.rule")
+        .groupBy("stratum", "f.rule", "f.place")
         .agg(F.count("*").alias("tried"), *(F.count(F.when(F.col("f.fault") > c, 1)).alias(f"lost_{i}") for i, c in enumerate(CUTOFFS)))
     )
-    tries = held.select(
-        "stratum", "rule", "tried",
+
+    def needed(rules: int, strata: int) -> float:
+        """The good documents from which on that many rules can be proven, if none is lost."""
+        return math.log(doubt / (strata * rules)) / math.log1p(-lost_good / rules)
+
+    # A stratum too small for any proof cannot be wrongly proven either, so it takes no part of the doubt.
+    able = held.where(F.col("tried") >= needed(1, 1)).select("stratum").distinct()
+    strata = max(able.count(), 1)
+    numbers = range(1, len(FAULTS) + 1)
+    rules = sum((F.col("tried") >= needed(n, strata)).cast("int") for n in numbers)
+    tries = held.withColumn("rules", rules).where("place < rules").select(
+        "stratum", "rule", "tried", "rules",
         F.explode(F.array(*(F.struct(F.lit(c).alias("cutoff"), F.col(f"lost_{i}").alias("lost")) for i, c in enumerate(CUTOFFS)))).alias("t"),
-    ).select("stratum", "rule", "tried", "t.*")
-    number = held.select("stratum").distinct().agg(F.greatest(F.count("*"), F.lit(1)).alias("strata")).first()["strata"]
-    allowed = doubt / (number * len(FAULTS) * len(CUTOFFS))
-    proven = binomial_tail(F.col("lost"), F.col("tried"), lost_good / len(FAULTS)) <= allowed
+    ).select("stratum", "rule", "tried", "rules", "t.*")
+    proven = F.coalesce(
+        *(F.when(F.col("rules") == n, binomial_tail(F.col("lost"), F.col("tried"), lost_good / n) <= doubt / (strata * n)) for n in numbers)
+    )
+    # A stricter cut-off never loses fewer documents, so all that are looser than a proven one are proven too.
     return tries.where(proven).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 

@@ -169,6 +169,20 @@ def test_proven_cutoffs_reject_few_good_documents(spark):
     assert all(r["kept"] for r in got if r["doc_id"] % 10)
 
 
+def test_noisy_documents_are_rejected_in_small_languages_too(spark):
+    """Texts made up for the test; every tenth has symbols after its words."""
+    def text(i: int) -> str:
+        words = _prose(i, 60, "an er the ou st")
+        return words if i % 10 else words.replace(" ", "### ")
+
+    rows = [(i, text(i), "a" if i < 2500 else "b") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0), 0) for i in range(3000)], "doc_id long, quality int, toxic int")
+    got = {r["doc_id"]: r for r in quality_rules.judge(docs, labels).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if not r["kept"]} == set(range(0, 3000, 10))
+
+
 def _library_ids(text: str | None) -> list[int]:
     from tokenizers import Tokenizer
 
