@@ -18,13 +18,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
 
 ORDER = 4
 DISCOUNT = 0.75
+MOST_SEQUENCES = 250_000  # of one language and order: at most 32 MB a language in all
 SLICE_CHARS = 1 << 20
 KNOWN_BITS = 21
 UNKNOWN = "und"
@@ -138,8 +139,31 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: f
     return np.where(keys[at] == wanted, values[at], otherwise)
 
 
-def learn(docs: DataFrame) -> dict[str, CharacterModel]:
-    """One model per language from all rows of ``text, lang`` whose language is known."""
+def _frequent(level: DataFrame, most: int) -> Column:
+    """Whether a row of ``lang, g, n`` is frequent enough for its language to keep at most ``most`` rows.
+
+    The least count is a power of two, so only a few numbers a language are needed to find it.
+    """
+    digits = level.groupBy("lang", F.length(F.bin("n")).alias("digits")).agg(F.count("*").alias("rows")).collect()
+    kept: dict[str, int] = {}
+    least: dict[str, int] = {}
+    for row in sorted(digits, key=lambda r: -r["digits"]):
+        kept[row["lang"]] = kept.get(row["lang"], 0) + row["rows"]
+        if kept[row["lang"]] > most:
+            least.setdefault(row["lang"], 1 << row["digits"])
+    if not least:
+        return F.lit(True)
+    needed = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))
+    return F.col("n") >= F.coalesce(needed[F.col("lang")], F.lit(1))
+
+
+def learn(docs: DataFrame, most: int = MOST_SEQUENCES) -> dict[str, CharacterModel]:
+    """One model per language from all rows of ``text, lang`` whose language is known.
+
+    All texts are counted. A model holds at most ``most`` sequences of each
+    order, the frequent ones; the share of the others goes to the back-off
+    weight of their context, so probabilities still sum to one.
+    """
     counts = (
         docs.where("text is not null and lang is not null").select("text", "lang")
         .mapInArrow(_count, "lang string, g long, n long").groupBy("lang", "g").agg(F.sum("n").alias("n"))
@@ -148,18 +172,22 @@ def learn(docs: DataFrame) -> dict[str, CharacterModel]:
     models: dict[str, CharacterModel] = {}
     for order in range(ORDER, 0, -1):
         context = F.shiftrightunsigned("g", 16)
-        totals = level.groupBy("lang", context.alias("context")).agg(
-            F.sum("n").alias("total"), (F.sum(F.least("n", F.lit(DISCOUNT))) / F.sum("n")).alias("back")
-        )
-        shares = level.withColumn("context", context).join(totals, ["lang", "context"]).select(
+        held = level.select("lang", "g", "n", context.alias("context"), _frequent(level, most).alias("kept"))
+        passed_on = F.when(F.col("kept"), F.least("n", F.lit(DISCOUNT))).otherwise(F.col("n"))
+        totals = held.groupBy("lang", "context").agg(
+            F.sum("n").alias("total"), (F.sum(passed_on) / F.sum("n")).alias("back"), F.max("kept").alias("needed")
+        ).where("needed")
+        shares = held.where("kept").join(totals, ["lang", "context"]).select(
             "lang", "g", ((F.col("n") - F.least("n", F.lit(DISCOUNT))) / F.col("total")).alias("share")
         )
         for name, table, key, value in (("shares", shares, "g", "share"), ("backs", totals, "context", "back")):
             rows = table.select("lang", key, value).toPandas()
-            for lang, own in rows.groupby("lang"):
+            for lang in rows["lang"].unique():
+                models.setdefault(lang, CharacterModel({}, {}))
+            for lang, model in models.items():
+                own = rows[rows["lang"] == lang]
                 keys = own[key].to_numpy(np.int64).view(np.uint64)
                 sort = np.argsort(keys)
-                model = models.setdefault(lang, CharacterModel({}, {}))
                 getattr(model, name)[order] = (keys[sort], own[value].to_numpy(np.float64)[sort])
         mask = (1 << 16 * (order - 1)) - 1
         level = level.groupBy("lang", F.col("g").bitwiseAND(F.lit(mask)).alias("g")).agg(F.count("*").alias("n"))

@@ -114,6 +114,19 @@ def test_language_model_shares_sum_to_one(docs):
     assert model.probability(context << np.uint64(16) | letters).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_language_models_stay_within_their_bound(docs):
+    models = language_models.learn(docs, most=150)
+    full = language_models.learn(docs)["a"]
+    assert len(full.shares[4][0]) > 150
+    for model in models.values():
+        assert all(len(keys) <= 150 for part in (model.shares, model.backs) for keys, _ in part.values())
+    context = np.uint64(ord("t") << 32 | ord("h") << 16 | ord("e"))
+    letters = np.arange(1 << 16, dtype=np.uint64)
+    assert models["a"].probability(context << np.uint64(16) | letters).sum() == pytest.approx(1, abs=1e-6)
+    got = {r["doc_id"]: r["lang_pred"] for r in language_models.identify_languages(docs, models).collect()}
+    assert all(got[i] == ("a" if i < 20 else "b") for i in range(40))
+
+
 def test_quality_grades_separate_held_out_texts(spark):
     rows = [(i, _prose(i, 60, "an er the ou") + (" @@@ ###" * 20 if i % 3 == 0 else " awful" if i % 3 == 1 else "")) for i in range(300)]
     docs = spark.createDataFrame(rows + [(900, None), (901, "")], "doc_id long, text string")
