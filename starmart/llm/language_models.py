@@ -266,21 +266,28 @@ def identify_languages(docs: DataFrame, models: dict[str, CharacterModel]) -> Da
 
 
 def calibrate(
-    models: dict[str, CharacterModel], docs: DataFrame, lost: float = 0.001, sample: int = 5_000, room: float = 0.5
+    models: dict[str, CharacterModel], docs: DataFrame, lost: float = 0.001, few: int = 100, room: float = 0.5
 ) -> dict[str, CharacterModel]:
     """Set each language's limit so that about the share ``lost`` of its texts is rejected.
 
-    Looks at about ``sample`` training texts, drawn evenly by a hash of their
-    ids. The limit leaves ``room`` bits, and once more the distance from the
-    middle, for rare texts that were not drawn.
+    Scores all training texts. The limit leaves ``room`` bits, and once more
+    the distance from the middle, for texts that the model has not learned
+    from. A model of fewer than ``few`` texts fits new ones less well than its
+    own and gets twice that room. A language that no training text is assigned
+    to takes the widest limit of the others.
     """
-    rows = docs.where("text is not null and lang is not null")
-    share = min(1.0, sample / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     spread = (
-        identify_languages(drawn, models).where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred")
-        .agg(F.percentile("bits", 1 - lost).alias("high"), F.percentile("bits", 0.5).alias("middle"))
+        identify_languages(docs.where("text is not null and lang is not null"), models)
+        .where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred")
+        .agg(
+            F.count("*").alias("texts"),
+            F.percentile_approx("bits", [0.5, 1 - lost], 100_000).alias("at"),
+        )
     )
+    limits = {}
     for row in spread.collect():
-        models[row["lang_pred"]].limit = row["high"] + (row["high"] - row["middle"]) + room
+        middle, high = row["at"]
+        limits[row["lang_pred"]] = high + (high - middle) + (room if row["texts"] >= few else 2 * room)
+    for lang, model in models.items():
+        model.limit = limits.get(lang, max(limits.values(), default=float("inf")))
     return models

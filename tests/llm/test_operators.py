@@ -127,6 +127,19 @@ def test_language_models_stay_within_their_bound(docs):
     assert all(got[i] == ("a" if i < 20 else "b") for i in range(40))
 
 
+def test_rare_languages_get_a_limit_of_their_own(spark, texts):
+    """Two texts among 20,000 of another language; the last text is made up of random letters."""
+    common = [(i, texts[i % 20][:100], "a") for i in range(20_000)]
+    rare = [(i, texts[20 + i % 20], "b") for i in (20004, 20005)]
+    learned = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    models = language_models.calibrate(language_models.learn(learned), learned)
+    draw = random.Random(5)
+    noise = "ão" + "".join(draw.choices("çêãõqzxkwvjy", k=400))
+    new = spark.createDataFrame([(1, texts[39]), (2, noise)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["lang_pred"], r["accepted"]) for r in language_models.identify_languages(new, models).collect()}
+    assert got == {1: ("b", True), 2: ("b", False)}
+
+
 def test_quality_grades_separate_held_out_texts(spark):
     rows = [(i, _prose(i, 60, "an er the ou") + (" @@@ ###" * 20 if i % 3 == 0 else " awful" if i % 3 == 1 else "")) for i in range(300)]
     docs = spark.createDataFrame(rows + [(900, None), (901, "")], "doc_id long, text string")
