@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_tokens, curve_packing, language_models, licences, ordinal_quality, quality_rules, vector_search, wavelet_shards
+from starmart.llm import (
+    byte_tokens, collocations, curve_packing, filter_audit, grouped_packing, language_models, licences, ordinal_quality, quality_rules,
+    vector_search, wavelet_shards,
+)
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.word_tokens import tokenizer_file
 
@@ -71,3 +74,25 @@ def byte_token_round_trip(spark: SparkSession, location: str, tokenizer_dir: str
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five text filters remove at every step of every order, per source of the documents."""
+    docs = spark.read.parquet(f"{location}/documents.parquet")
+    return filter_audit.audit_filters(docs, spark.read.parquet(f"{location}/labels.parquet"))
+
+
+def grouped_sequences(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of all documents in as few sequences of 2048 tokens as linear grouping finds."""
+    docs = spark.read.parquet(f"{location}/documents.parquet")
+    pieces = grouped_packing.token_pieces(docs, tokenizer_file(tokenizer_dir))
+    places = grouped_packing.place_pieces(pieces.select("id", "length"))
+    return (
+        pieces.select("id", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+        .join(places, "id").drop("id")
+    )
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The closest phrases of two to four words in every language of the documents."""
+    return collocations.collocations(spark.read.parquet(f"{location}/documents.parquet"))
