@@ -24,7 +24,8 @@ from starmart.llm.storage import stored
 
 BLANK, END = b" \t", b".,;:!?\n\v\f\r"
 TABLE_BITS = 1 << 26
-SEGMENT_BYTES = 24 << 20
+SEGMENT_BYTES = 6 << 20
+ROWS_AT_ONCE = 1 << 16
 COUNTED = "lang string, phrase string, n long"
 ALL_WORDS = ""  # the phrase under which all words of a language are counted
 
@@ -109,9 +110,10 @@ def _by_language(count):
                     before = ends[i - 1] if i else 0
                     j = max(i + 1, int(np.searchsorted(ends, before + SEGMENT_BYTES)))
                     for phrases, n in count(Words(own.slice(i, j - i))):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64())], ["lang", "phrase", "n"]
-                        )
+                        for at in range(0, len(n), ROWS_AT_ONCE):
+                            some = pa.array(n[at : at + ROWS_AT_ONCE], pa.int64())
+                            own_lang = pa.repeat(pa.scalar(lang, pa.string()), len(some))
+                            yield pa.RecordBatch.from_arrays([own_lang, phrases.slice(at, len(some)), some], ["lang", "phrase", "n"])
                     i = j
 
     return run
@@ -150,12 +152,10 @@ def _count_longer(frequent: Broadcast, frequent_pairs: Broadcast):
 
     def count(words: Words):
         at, pairs = _pairs(words, frequent)
-        distinct, number = np.unique(pairs, return_inverse=True)
         hashes = word_hashes(words.names)[0]
-        good = _marked(frequent_pairs, _bits([hashes[side] for side in _split(distinct)]))
+        good = _marked(frequent_pairs, _bits([hashes[side] for side in _split(pairs)]))
+        at, (distinct, number) = at[good], np.unique(pairs[good], return_inverse=True)
         names = _joined(*(words.names.take(pa.array(side)) for side in _split(distinct)))
-        kept = good[number]
-        at, number = at[kept], number[kept]
         three = np.flatnonzero(at[1:] == at[:-1] + 1)
         found, n = np.unique(number[three] << 32 | words.ids[at[three] + 2], return_counts=True)
         pair, last = _split(found)
