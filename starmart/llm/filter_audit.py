@@ -39,7 +39,8 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MARKS = b"#$%&*|"
 COPY = 1 << FILTERS.index("E")
 FIRST_LENGTH = 16
-REGION_BYTES = 64 << 20
+REGION_BYTES = 4 << 20
+FOLD_BYTES = 32 << 20  # text that a task holds before it passes its distinct texts on
 
 
 def _failed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def crowded_beginnings(texts: DataFrame, region_bytes: int) -> set[tuple[int, in
         length *= 8
 
 
-def _fold(crowded: set[tuple[int, int]], most: int):
+def _fold(crowded: set[tuple[int, int]]):
     """The distinct texts of a task with their smallest ids, under the beginning that names their region."""
 
     def rows(trie: TextTrie) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,7 @@ def _fold(crowded: set[tuple[int, int]], most: int):
             docs, digests = batch.column("doc_id").to_pylist(), batch.column("digest").to_pylist()
             for text, doc, digest in zip(batch.column("text").cast(pa.binary()), docs, digests):
                 trie.add(text.as_py(), (doc, digest))
-                if trie.held > most:
+                if trie.held > FOLD_BYTES:
                     yield from rows(trie)
                     trie = TextTrie()
         yield from rows(trie)
@@ -148,7 +149,7 @@ def first_copies(texts: DataFrame, region_bytes: int = REGION_BYTES) -> DataFram
     """
     crowded = crowded_beginnings(texts, region_bytes)
     folded = stored(
-        texts.mapInArrow(_fold(crowded, region_bytes // 2), "beginning binary, text binary, doc_id long, digest long"), "folded-texts"
+        texts.mapInArrow(_fold(crowded), "beginning binary, text binary, doc_id long, digest long"), "folded-texts"
     )
     return folded.repartitionByRange("beginning").sortWithinPartitions("beginning").mapInArrow(_first_holders, "doc_id long, digest long")
 
