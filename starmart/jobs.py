@@ -11,6 +11,7 @@ refresh first when none has been published yet.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from starmart.operators.quality import (
     collect_exceptions as _collect_exceptions,
     repeated_transaction_rule,
 )
-from starmart.plans import nightly
+from starmart.plans import incremental, nightly
 from starmart.plans.constrained import load_constrained
 from starmart.plans.deliveries import DEFAULT_MAX_EXCEPTION_RATE, load_deliveries
 from starmart.plans.nightly import current_exceptions, current_model, current_run
@@ -35,6 +36,7 @@ from starmart.sources.feed import feed_fingerprint, read_feed, read_table
 from starmart.sources.warehouse import warehouse_for
 
 DEFAULT_SEGMENT_YEAR = 2024
+DEFAULT_REFRESH_SINCE = dt.datetime(2023, 1, 4, tzinfo=dt.timezone.utc)
 
 
 def _feed_txns(spark: SparkSession, location: str) -> DataFrame:
@@ -198,6 +200,32 @@ def _summary_frame(spark: SparkSession, summary: tuple) -> DataFrame:
     return spark.createDataFrame([summary], SUMMARY_SCHEMA)
 
 
+def add_new_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """Bring the published model up to date from the feed rows it does not hold yet; report what changed.
+
+    Accounts and merchants stay as they are in the model.
+    """
+    warehouse = warehouse_for(spark, location)
+    run_id = warehouse.latest_published() or current_run(spark, location)[1]
+    inputs = feed_fingerprint(spark, location)
+    _, changes = incremental.add_deliveries(warehouse, run_id, read_table(spark, location, "txn_feed"), inputs=inputs)
+    return incremental.change_report(warehouse, changes)
+
+
+def incremental_model_refresh(spark: SparkSession, location: str, since: dt.datetime = DEFAULT_REFRESH_SINCE) -> DataFrame:
+    """Build and validate the model of all deliveries before ``since``, add the later ones to it, and report what changed.
+
+    Shows what a refresh from new deliveries does to each table. Readers keep the published model.
+    """
+    warehouse = warehouse_for(spark, location)
+    feed = read_feed(spark, location)
+    earlier = replace(feed, transactions=feed.transactions.where(F.col("loaded_at") < F.lit(since)))
+    run_id = nightly.build_star_model(earlier, warehouse, publish=False).run_id
+    nightly.validate_star_model(warehouse, run_id)
+    _, changes = incremental.add_deliveries(warehouse, run_id, feed.transactions, publish=False)
+    return incremental.change_report(warehouse, changes)
+
+
 def validate_star_model(spark: SparkSession, location: str) -> DataFrame:
     """Validate the published model, replace its dq_exceptions and return the run summary."""
     warehouse, run_id, _ = current_run(spark, location)
@@ -316,8 +344,8 @@ def dq_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 def register_reporting_views(spark: SparkSession, location: str) -> DataFrame:
     """Register the model tables and reporting views by name; return each name's row count."""
-    warehouse, run_id, _ = current_run(spark, location, validated=True)
-    return _register_views(spark, warehouse, run_id)
+    warehouse, _, _ = current_run(spark, location, validated=True)
+    return _register_views(spark, warehouse)
 
 
 # --- the past ------------------------------------------------------------------------

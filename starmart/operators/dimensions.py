@@ -61,19 +61,23 @@ def calendar_year_bounds(
     return calendar_years(year_histogram(transactions, date_col), min_share)
 
 
+def year_counts(transactions: DataFrame, date_col: str = "txn_date") -> dict[int, int]:
+    """Feed rows per year; only this histogram reaches the driver, one row per year."""
+    return {r["year"]: r["row_count"] for r in year_histogram(transactions, date_col).collect()}
+
+
+def dominant_years(counts: dict[int, int], min_share: float = DEFAULT_MIN_SHARE) -> tuple[int, int] | None:
+    """Lowest and highest year with at least ``min_share`` of the rows, or None when there is none."""
+    total = sum(counts.values())
+    years = [year for year, n in counts.items() if total and n / total >= min_share]
+    return (min(years), max(years)) if years else None
+
+
 def dominant_year_bounds(
     transactions: DataFrame, min_share: float = DEFAULT_MIN_SHARE, date_col: str = "txn_date"
 ) -> tuple[int, int] | None:
-    """Lowest and highest qualifying year, or None when no year qualifies.
-
-    Only the per-year histogram reaches the driver, one row per year.
-    """
-    rows = year_histogram(transactions, date_col).collect()
-    total = sum(r["row_count"] for r in rows)
-    years = [r["year"] for r in rows if total and r["row_count"] / total >= min_share]
-    if not years:
-        return None
-    return min(years), max(years)
+    """Lowest and highest qualifying year, or None when no year qualifies."""
+    return dominant_years(year_counts(transactions, date_col), min_share)
 
 
 def date_spine(spark: SparkSession, bounds: tuple[int, int] | None) -> DataFrame:

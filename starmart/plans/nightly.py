@@ -26,13 +26,14 @@ from starmart.operators.dimensions import (
     build_dim_date,
     build_dim_merchant,
     dominant_year_bounds,
+    dominant_years,
+    year_counts,
 )
 from starmart.operators.facts import build_fact
 from starmart.operators.keys import spread
 from starmart.operators.quality import STANDARD_RULES, Rule, checked_fact, collect_exceptions, summary_row
-from starmart.plans.views import follow
 from starmart.sources.feed import Feed, feed_fingerprint, read_feed
-from starmart.sources.warehouse import PUBLISHED, VALIDATION, Warehouse, new_run_id, warehouse_for
+from starmart.sources.warehouse import EXCEPTIONS, PUBLISHED, Warehouse, new_run_id, warehouse_for
 
 BUILD_STEPS = ("stg_transactions", "dim_date", "dim_account", "dim_merchant", "fact_transaction")
 # Steps grouped so that each depends only on earlier groups.
@@ -115,13 +116,15 @@ def build_star_model(
     def run_step(step: str) -> None:
         if step == "stg_transactions":
             staged = spread(schemas.conform(feed.transactions, schemas.STG_TRANSACTIONS))
-            finish(step, warehouse.write_table(staged, run_id, step))
+            written = warehouse.write_measured(staged, run_id, step, until=F.max(F.unix_micros("loaded_at")))
+            finish(step, written["rows"], {"until": written.get("until")})
         elif step == "dim_date":
             dated = stored("stg_transactions") if "stg_transactions" in done else feed.transactions
-            years = bounds or dominant_year_bounds(dated, min_share)
+            counts = None if bounds else year_counts(dated)
+            years = bounds or dominant_years(counts, min_share)
             dim = build_dim_date(warehouse.spark, years)
             rows = warehouse.write_table(dim.coalesce(1) if years else dim, run_id, step)
-            finish(step, rows, {"bounds": list(years) if years else None})
+            finish(step, rows, {"bounds": list(years) if years else None, "year_counts": counts, "min_share": min_share})
         elif step == "dim_account":
             dim, _ = build_dim_account(feed.accounts)
             finish(step, warehouse.write_table(dim, run_id, step))
@@ -154,7 +157,6 @@ def build_star_model(
                 raise failures[0]
     if publish and all(s in done for s in BUILD_STEPS) and PUBLISHED not in done:
         warehouse.publish(run_id, done["fact_transaction"][0], inputs)
-        follow(warehouse, run_id)
     return result
 
 
@@ -180,10 +182,10 @@ def validate_star_model(
 
     The fact is read once: fact rows and the hits of each predicate rule are
     counted as observed metrics of the same scan that writes the exceptions.
-    Each validation writes a table of its own and readers move to it when it
+    Each validation writes a part of its own and readers move to it when it
     is complete, so a failed or running validation disturbs nobody.
-    With ``keep_history`` the run's rows are also added to the exception
-    history, replacing earlier rows of the same run time only.
+    With ``keep_history`` its rows stay in ``dq_exceptions`` as history when
+    later validations follow, except one of the same run time.
     """
     detected_at = detected_at or utc_now()
     model = warehouse.read_model(run_id)
@@ -194,24 +196,22 @@ def validate_star_model(
         F.count(F.lit(1)).alias("_fact_rows"),
         *[F.count_if(r.predicate()).alias(f"_r{i}") for i, r in enumerate(predicate_rules)],
     )
-    exceptions = collect_exceptions(model, detected_at, rules, checked=checked)
-    table = VALIDATION + new_run_id()
-    warehouse.write_table(exceptions, run_id, table)
+    exceptions = collect_exceptions(model, detected_at, rules, checked=checked, dated=True)
+    part = new_run_id()
+    warehouse.write_table(exceptions, part, EXCEPTIONS)
     metrics = obs.get
     by_rule = {r.name: 0 for r in rules}
     for i, r in enumerate(predicate_rules):
         by_rule[r.name] = int(metrics.get(f"_r{i}", 0))
     table_rules = [r.name for r in rules if r.table_fn is not None]
     if table_rules:
-        stored = warehouse.read_table(run_id, table, schemas.DQ_EXCEPTIONS)
+        stored = warehouse.read_table(part, EXCEPTIONS, schemas.DQ_EXCEPTIONS)
         for row in stored.where(F.col("rule").isin(table_rules)).groupBy("rule").count().collect():
             by_rule[row["rule"]] = int(row["count"])
     total = sum(by_rule.values())
-    if keep_history:
-        warehouse.write_history(warehouse.read_table(run_id, table, schemas.DQ_EXCEPTIONS), detected_at)
-    warehouse.mark(run_id, table, total, {"detected_at": detected_at.isoformat()})
+    warehouse.mark_validation(run_id, total, detected_at, [part], keep_history)
     if PUBLISHED in warehouse.steps(run_id):
-        follow(warehouse, run_id)
+        warehouse.show(run_id)
     return ValidationResult(run_id, detected_at, int(metrics.get("_fact_rows", 0)), by_rule)
 
 
@@ -255,7 +255,6 @@ def nightly_refresh(
         raise RefreshStopped("stopped after dq_exceptions")
     if PUBLISHED not in steps:
         warehouse.publish(build.run_id, build.row_counts.get("fact_transaction", 0), inputs)
-        follow(warehouse, build.run_id)
     return RefreshResult(build, validation, max_exception_rate)
 
 

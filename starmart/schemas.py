@@ -82,6 +82,9 @@ DQ_EXCEPTIONS = T.StructType([
     T.StructField("detected_at", T.TimestampType()),
 ])
 
+# As stored: with the date of the fact row that breaks the rule.
+DATED_EXCEPTIONS = T.StructType([*DQ_EXCEPTIONS.fields, T.StructField("date_key", T.IntegerType())])
+
 MODEL_TABLES = {
     "dim_date": DIM_DATE,
     "dim_account": DIM_ACCOUNT,

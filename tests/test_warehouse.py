@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,23 @@ def test_views_follow_a_rebuild(spark, data_dir, fresh_warehouse):
     assert 0 < after < before
 
 
+def test_names_follow_a_rebuild_by_another_session(spark, data_dir, fresh_warehouse):
+    location = f"{data_dir}/sf0.001"
+    jobs.register_reporting_views(spark, location)
+    feed = read_feed(spark, location)
+    other = spark.newSession()
+    other.conf.set("spark.starmart.warehouse", fresh_warehouse)
+    small = type(feed)(feed.accounts, feed.merchants, other.read.parquet(f"{location}/txn_feed.parquet").limit(1000))
+    run_id = nightly.nightly_refresh(small, warehouse_for(other, location)).build.run_id
+    rows = warehouse_for(spark, location).read_model(run_id).fact_transaction.count()
+    assert spark.table("fact_transaction").count() == rows < feed.transactions.count()
+    assert spark.table("vw_dq_exceptions").agg(F.sum("exception_count")).first()[0] == spark.table("dq_exceptions").count()
+    read = spark.sql("select count(amount) from fact_transaction")
+    read.collect()
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*array_contains\(Subquery", plan)
+
+
 def test_a_failed_validation_leaves_the_exceptions_readable(spark, data_dir, fresh_warehouse):
     location = f"{data_dir}/sf0.001"
     before = jobs.collect_exceptions(spark, location)
