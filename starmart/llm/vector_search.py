@@ -27,7 +27,7 @@ from starmart.llm.storage import stored
 BLOCK_ROWS = 2048
 QUERY_ROWS = 256
 CELLS = 256
-LIMIT = 2.0**27  # largest magnitude of an integer component, so that sums of products fit 64 bits
+LARGEST = 2.0**63 - 1024  # the largest double below the end of 64-bit integers
 READ_AT_ONCE = 64
 
 BLOCK_SCHEMA = (
@@ -41,7 +41,17 @@ def integer_components(vectors: list[np.ndarray], scale: float) -> tuple[np.ndar
     out = np.zeros((len(vectors), dims))
     for row, v in zip(out, vectors):
         row[: len(v)] = np.floor(scale * v.astype(np.float64))
-    return np.clip(out, -LIMIT, LIMIT), dims
+    return np.clip(out, -LARGEST, LARGEST), dims
+
+
+def _packed(whole: np.ndarray) -> bytes:
+    """Whole numbers as 32-bit integers if all of them fit, else as 64-bit ones; the last byte tells which."""
+    width = 4 if np.abs(whole).max(initial=0) < 2**31 else 8
+    return whole.astype(f"i{width}").tobytes() + bytes([width])
+
+
+def _unpacked(blob: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(blob, f"i{blob[-1]}", (len(blob) - 1) // blob[-1]).reshape(rows, -1)
 
 
 def pack_blocks(id_column: str, vector_column: str, scale: float, rows: int):
@@ -55,7 +65,7 @@ def pack_blocks(id_column: str, vector_column: str, scale: float, rows: int):
         return {
             "block": min(ids), "rows": len(ids), "dims": dims, "low": low, "step": step,
             "ids": np.array(ids, np.int64).tobytes(), "cells": cells.tobytes(),
-            "vectors": exact.astype(np.int32).tobytes(),
+            "vectors": _packed(exact),
         }
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,38 +89,44 @@ def pack_blocks(id_column: str, vector_column: str, scale: float, rows: int):
 
 
 def approximation_file(
-    df: DataFrame, id_column: str, vector_column: str, scale: float = 1024.0, rows: int = BLOCK_ROWS
+    df: DataFrame, id_column: str, vector_column: str, scale: float = 1024.0, rows: int = BLOCK_ROWS, once: bool = False
 ) -> DataFrame:
     """Blocks of vectors with their grid cells and exact integer components.
 
     Rows whose id or vector is null, or whose vector holds a null or a
-    non-finite component, are left out.
+    non-finite component, are left out. ``once`` takes one vector per id, the
+    smallest.
     """
     usable = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v")).where(
         F.col("id").isNotNull()
         & F.col("v").isNotNull()
         & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
     )
+    if once:
+        usable = usable.groupBy("id").agg(F.min("v").alias("v"))
     return usable.mapInArrow(pack_blocks("id", "v", scale, rows), BLOCK_SCHEMA)
 
 
-def _matrix(blob: bytes, kind, rows: int) -> np.ndarray:
-    return np.frombuffer(blob, kind).reshape(rows, -1) if rows and blob else np.zeros((rows, 0), kind)
-
-
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number matrices over their common components."""
+    """Exact inner products of whole-number matrices over their common components.
+
+    Products that exceed 64 bits stand at the largest or smallest 64-bit integer.
+    """
     dims = min(a.shape[1], b.shape[1])
     a, b = a[:, :dims], b[:, :dims]
     largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(dims, 1)
+    near = a.astype(np.float64) @ b.astype(np.float64).T
     if largest < 2.0**53:
-        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
-    return a.astype(np.int64) @ b.astype(np.int64).T
+        return near.astype(np.int64)
+    # Integer sums wrap around, so they are right whenever the result fits.
+    wrapped = a.astype(np.int64) @ b.astype(np.int64).T
+    ends = np.iinfo(np.int64)
+    return np.where(near >= 2.0**63, ends.max, np.where(near < -(2.0**63), ends.min, wrapped))
 
 
 def _bounds(queries: np.ndarray, row: dict) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bounds of every query's inner product with every vector of a block."""
-    cells = _matrix(row["cells"], np.uint8, row["rows"])
+    cells = np.frombuffer(row["cells"], np.uint8).reshape(row["rows"], row["dims"])
     dims = min(queries.shape[1], cells.shape[1])
     q, corner = queries[:, :dims].astype(np.float64), cells[:, :dims].astype(np.float64) * row["step"] + row["low"]
     base, width = q @ corner.T, row["step"]
@@ -127,7 +143,7 @@ def _sure_scores(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 names, ids = np.frombuffer(row["q_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                low, _ = _bounds(_matrix(row["q_vectors"], np.int32, row["q_rows"]), row)
+                low, _ = _bounds(_unpacked(row["q_vectors"], row["q_rows"]), row)
                 low[names[:, None] == ids[None, :]] = -np.inf
                 take = min(k, low.shape[1])
                 best = -np.partition(-low, take - 1, axis=1)[:, :take]
@@ -146,14 +162,14 @@ def _best_exact(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 names, ids = np.frombuffer(row["q_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                queries = _matrix(row["q_vectors"], np.int32, row["q_rows"])
-                vectors = _matrix(row["vectors"], np.int32, row["rows"])
+                queries = _unpacked(row["q_vectors"], row["q_rows"])
+                vectors = _unpacked(row["vectors"], row["rows"])
                 least = np.frombuffer(row["q_least"], np.float64)
                 _, high = _bounds(queries, row)
-                high[names[:, None] == ids[None, :]] = -np.inf
+                possible = (high >= least[:, None]) & (names[:, None] != ids[None, :])
                 out = []
-                for i in np.flatnonzero((high >= least[:, None]).any(axis=1)):
-                    near = np.flatnonzero(high[i] >= least[i])
+                for i in np.flatnonzero(possible.any(axis=1)):
+                    near = np.flatnonzero(possible[i])
                     near = near[np.argsort(-high[i][near], kind="stable")]
                     best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
                     for at in range(0, len(near), READ_AT_ONCE):
@@ -185,24 +201,29 @@ def top_k(
 
     Components are compared as floor(scale * x). A row never finds itself (the
     same id); ties go to the smaller id; with fewer than k other vectors all
-    are returned. Null or non-finite vectors take no part on either side,
-    shorter vectors count as padded with zeros, and integer components beyond
-    2**27 are held at that value. Result: ``query_id, rank, vec_id, score``.
+    are returned. Null or non-finite vectors take no part on either side, and
+    shorter vectors count as padded with zeros. A repeated query id is asked
+    once; a vector that is stored several times can be found as often. Integer
+    components and scores beyond 64 bits are held at the end of that range.
+    Result: ``query_id, rank, vec_id, score``.
     """
     spark = vectors.sparkSession
     file = stored(approximation_file(vectors, id_column, vector_column, scale), "vector-cells")
     asked = stored(
-        approximation_file(queries, id_column, vector_column, scale, QUERY_ROWS).select(
+        approximation_file(queries, id_column, vector_column, scale, QUERY_ROWS, once=True).select(
             F.col("block").alias("q_block"), F.col("rows").alias("q_rows"),
             F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
         ),
         "vector-queries",
     )
     groups = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = file.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int"))
+    # Blocks are dealt in turn: by their task and their place in it, which make up this id.
+    place = F.monotonically_increasing_id()
+    turn = F.shiftright(place, 33) + place.bitwiseAND((1 << 33) - 1)
+    dealt = file.withColumn("group", F.pmod(turn, F.lit(groups)).cast("int"))
     everywhere = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
-    cells = dealt.select("group", "rows", "low", "step", "ids", "cells")
+    cells = dealt.select("group", "rows", "dims", "low", "step", "ids", "cells")
     sure = everywhere.join(cells, "group").mapInArrow(_sure_scores(k), "query_id long, bound double")
     order = Window.partitionBy("query_id").orderBy(F.desc("bound"))
     least = (

@@ -66,6 +66,25 @@ def test_nearest_vectors_equal_a_full_comparison(spark):
     assert vector_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("case", ["few", "large", "repeated", "beyond 64 bits"])
+def test_nearest_vectors_of_unusual_tables(spark, case):
+    draw, k = random.Random(3), 10
+    size = {"large": 1e6, "beyond 64 bits": 1e30}.get(case, 1.0)
+    rows = [(i, [draw.uniform(-size, size) for _ in range(4)]) for i in range(3 if case == "few" else 40)]
+    if case == "repeated":
+        rows += [rows[0], rows[0], rows[5]]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(2)
+    got = vector_search.top_k(vectors, vectors.where("vec_id < 2"), k).collect()
+    end = 2**63
+    whole = [(i, [max(-(end - 1024), min(end - 1024, int(np.floor(1024 * x)))) for x in v]) for i, v in rows]
+    expected = []
+    for q in (0, 1):
+        own = dict(whole)[q]
+        scores = sorted((-max(-end, min(end - 1, sum(x * y for x, y in zip(own, v)))), i) for i, v in whole if i != q)
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:k], 1)]
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
