@@ -30,6 +30,7 @@ from starmart.operators.quality import (
 from starmart.plans import incremental, nightly
 from starmart.plans.constrained import load_constrained
 from starmart.plans.deliveries import DEFAULT_MAX_EXCEPTION_RATE, load_deliveries
+from starmart.plans.drill_through import lookup_transactions
 from starmart.plans.nightly import current_exceptions, current_model, current_run
 from starmart.plans.views import register_reporting_views as _register_views
 from starmart.sources.feed import feed_fingerprint, read_feed, read_table
@@ -388,6 +389,19 @@ def measures_by_region_category(spark: SparkSession, location: str) -> DataFrame
     return measures.evaluate_measures(current_model(spark, location), by=("region", "category"))
 
 
+def measures_at_every_level(spark: SparkSession, location: str) -> DataFrame:
+    """All measures by year, region, segment and category, with every subtotal and the grand total."""
+    return measures.measures_at_every_level(current_model(spark, location), ("year", "region", "segment", "category"))
+
+
+def drill_through_lookup(
+    spark: SparkSession, location: str, account_id: str = "AC0000000002", merchant_id: int = 2, date_key: int = 20230615
+) -> DataFrame:
+    """The transactions of one account, of one merchant and of one day, read from files laid out for it."""
+    warehouse, run_id, _ = current_run(spark, location)
+    return lookup_transactions(warehouse, run_id, account_id, merchant_id, date_key)
+
+
 def measures_by_segment_for_year(spark: SparkSession, location: str, year: int = DEFAULT_SEGMENT_YEAR) -> DataFrame:
     """Core measures per account segment for one calendar year."""
     return measures.evaluate_measures(

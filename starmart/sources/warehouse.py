@@ -35,6 +35,7 @@ from starmart.model import StarModel
 WAREHOUSE_CONF = "spark.starmart.warehouse"
 FORMAT_VERSION = 5
 PUBLISHED = "published"
+SORTED_PAGE_ROWS = 2_000
 EXCEPTIONS = "dq_exceptions"
 VALIDATION = "dq_exceptions-"  # followed by an id that sorts by the time the validation finished
 NAMED = {**schemas.MODEL_TABLES, EXCEPTIONS: schemas.DQ_EXCEPTIONS}  # the tables that SQL names can show
@@ -101,13 +102,14 @@ class Warehouse:
 
         ``rows`` and the given aggregates are taken while writing, so they cost
         no extra pass. ``sort_within`` orders rows inside each file (no shuffle)
-        so Parquet min/max statistics let later filters skip row groups.
+        so Parquet min/max statistics let later filters skip row groups and pages.
         """
         obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[m.alias(n) for n, m in measures.items()])
+        writer = df.write
         if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
-        df.write.mode("overwrite").parquet(self.table_path(run_id, name))
+            writer = df.sortWithinPartitions(*sort_within).write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.mode("overwrite").parquet(self.table_path(run_id, name))
         return {"rows": 0, **obs.get}
 
     def mark(self, run_id: str, step: str, row_count: int, detail: dict | None = None) -> None:
