@@ -13,6 +13,9 @@ documents, which ties edited copies to their original without comparing all
 pairs. Candidates whose signatures agree enough are confirmed on the full
 shingle sets, the most promising one of each document first; later candidates
 matter only where they would join groups that are still apart.
+
+Documents of crowded regions have more neighbours than those looked at. They
+are compared once more across groups by their rarest shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import components
 from starmart.llm.hashing import mix, word_hashes
+from starmart.llm.rare_shingles import candidates_between_groups
 from starmart.llm.storage import stored
 
 WORDS = 5
@@ -116,16 +120,29 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:]
 
 
-def candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` of ids worth comparing, from rows of ``id, signature``."""
+def _orders(distinct: DataFrame) -> DataFrame:
+    """Every document's key in each of the sorted orders, and the region of that order it lies in."""
     turned = f"substring(concat(signature, signature), tree * {2 * STEP} + 1, {2 * DEPTH})"
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    orders = distinct.select("id", "signature", tree).select(
+    keys = distinct.select("id", "signature", tree).select(
         "id",
         F.concat(F.unhex(F.lpad(F.hex("tree"), 4, "0")), F.expr(turned)).alias("key"),
     )
+    return keys.withColumn("region", F.expr(f"substring(key, 1, {2 + 2 * LEAST_PREFIX})"))
+
+
+def crowded(distinct: DataFrame) -> DataFrame:
+    """``id`` of the documents that lie in a region of more documents than neighbours are looked at."""
+    regions = _orders(distinct).select("id", "region")
+    full = regions.groupBy("region").count().where(F.col("count") > NEIGHBOURS + 1).select("region")
+    return regions.join(full, "region", "left_semi").select("id").distinct()
+
+
+def candidates(distinct: DataFrame) -> DataFrame:
+    """Pairs ``a > b`` of ids worth comparing, from rows of ``id, signature``."""
+    orders = _orders(distinct)
     close = stored(
-        orders.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+        orders.select("id", "key").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
         .mapInArrow(_neighbours, "a long, b long, shared int"),
         "neighbours",
     )
@@ -133,9 +150,7 @@ def candidates(distinct: DataFrame) -> DataFrame:
         close.select(F.explode(F.array("a", "b")).alias("id"), "shared")
         .groupBy("id").agg(F.sum("shared").alias("weight"))
     )
-    regions = orders.join(central, "id").select(
-        "id", "weight", F.expr(f"substring(key, 1, {2 + 2 * LEAST_PREFIX})").alias("region")
-    )
+    regions = orders.join(central, "id").select("id", "weight", "region")
     order = Window.partitionBy("region").orderBy(F.desc("weight"), "id")
     hubs = (
         regions.withColumn("n", F.row_number().over(order)).where(F.col("n") <= HUBS)
@@ -222,7 +237,8 @@ def near_duplicate_groups(
         .select("a", "b", "sa", "sb").mapInArrow(_promising(percent / 100 - 0.13), "a long, b long, agree double"),
         "pairs",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    dense = stored(crowded(signatures), "crowded")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(dense).distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "shingles")
 
     best = (
@@ -238,7 +254,12 @@ def near_duplicate_groups(
     )
     joining = stored(_confirm(apart, sets, percent), "links")
     if not joining.isEmpty():
-        groups = components(links.union(joining))
+        links = links.union(joining)
+        groups = components(links)
+    rest = candidates_between_groups(sets.join(dense, "id", "left_semi"), groups, percent)
+    found = stored(_confirm(rest, sets, percent), "links")
+    if not found.isEmpty():
+        groups = components(links.union(found))
 
     merged = distinct.join(groups.toDF("id", "component"), "id", "left").select(
         "name", F.coalesce("component", "id").alias("component")

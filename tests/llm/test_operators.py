@@ -11,13 +11,15 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import (
-    byte_tokens, curve_packing, language_models, licences, ordinal_quality, quality_rules, url_lists, vector_search, wavelet_shards,
+    byte_tokens, curve_packing, language_models, licences, near_duplicates, ordinal_quality, quality_rules, url_lists, vector_search, wavelet_shards,
 )
 from starmart.llm.components import components
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.rare_shingles import candidates_between_groups
 from starmart.llm.word_tokens import tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, id string, row int, n double"
@@ -66,6 +68,24 @@ def test_nearest_vectors_equal_a_full_comparison(spark):
     assert vector_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_where_many_documents_are_alike(spark):
+    """Pairs of texts made up for the test that share half of their words with all others, but only each other are linked."""
+    draw, common, rows = random.Random(8), " ".join(f"c{i}" for i in range(120)), []
+    for i in range(400):
+        own = [f"w{i}x{j}" for j in range(80)]
+        rows.append((2 * i, f"{common} {' '.join(own)}"))
+        own[draw.randrange(5, 75)] = own[draw.randrange(5, 75)] = "edited"
+        rows.append((2 * i + 1, f"{common} {' '.join(own)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    signatures = docs.select(F.col("doc_id").alias("id"), "text")
+    sets = signatures.mapInArrow(near_duplicates._sets, "id long, shingles binary")
+    none = spark.createDataFrame([], "node long, component long")
+    pairs = {tuple(r) for r in candidates_between_groups(sets, none, 85).collect()}
+    assert {(2 * i + 1, 2 * i) for i in range(400)} <= pairs and len(pairs) < 2000
+    got = near_duplicate_groups(docs, percent=85).collect()
+    assert {r["id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(800)}
+
+
 @pytest.mark.parametrize("case", ["few", "large", "repeated", "beyond 64 bits"])
 def test_nearest_vectors_of_unusual_tables(spark, case):
     draw, k = random.Random(3), 10
