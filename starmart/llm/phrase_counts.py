@@ -24,7 +24,7 @@ from starmart.llm.storage import stored
 
 BLANK, END = b" \t", b".,;:!?\n\v\f\r"
 TABLE_BITS = 1 << 26
-SEGMENT_BYTES = 6 << 20
+SEGMENT_BYTES = 2 << 20
 ROWS_AT_ONCE = 1 << 16
 COUNTED = "lang string, phrase string, n long"
 ALL_WORDS = ""  # the phrase under which all words of a language are counted
