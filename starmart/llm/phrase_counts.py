@@ -2,7 +2,7 @@
 
 A phrase can only be frequent if its parts are. After the words, pairs are
 counted only where both words may be frequent, and longer phrases only where
-all pairs in them may be. What may be frequent is looked up in a bit table of
+the phrases that are one word shorter may be. What may be frequent is looked up in a bit table of
 fixed size: it holds a bit for every frequent phrase, so it never hides one,
 however large the corpus is; a clash of bits only costs a count in vain.
 """
@@ -26,7 +26,7 @@ BLANK, END = b" \t", b".,;:!?\n\v\f\r"
 TABLE_BITS = 1 << 26
 SEGMENT_BYTES = 2 << 20
 ROWS_AT_ONCE = 1 << 16
-COUNTED = "lang string, phrase string, n long"
+COUNTED = "key string, n long"  # a language and a phrase, on lines of their own: one text is shuffled in less space than two
 ALL_WORDS = ""  # the phrase under which all words of a language are counted
 
 _LOWER = bytes(c + 32 if chr(c) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else c for c in range(256))
@@ -112,8 +112,8 @@ def _by_language(count):
                     for phrases, n in count(Words(own.slice(i, j - i))):
                         for at in range(0, len(n), ROWS_AT_ONCE):
                             some = pa.array(n[at : at + ROWS_AT_ONCE], pa.int64())
-                            own_lang = pa.repeat(pa.scalar(lang, pa.string()), len(some))
-                            yield pa.RecordBatch.from_arrays([own_lang, phrases.slice(at, len(some)), some], ["lang", "phrase", "n"])
+                            keys = pc.binary_join_element_wise(lang, phrases.slice(at, len(some)), "\n")
+                            yield pa.RecordBatch.from_arrays([keys, some], ["key", "n"])
                     i = j
 
     return run
@@ -147,8 +147,8 @@ def _count_pairs(frequent: Broadcast):
     return count
 
 
-def _count_longer(frequent: Broadcast, frequent_pairs: Broadcast):
-    """Phrases of three and four words in which all pairs may be frequent."""
+def _count_longer(frequent: Broadcast, frequent_pairs: Broadcast, frequent_triples: Broadcast | None = None):
+    """Phrases of three words in which both pairs may be frequent, or of four words in which both triples may be too."""
 
     def count(words: Words):
         at, pairs = _pairs(words, frequent)
@@ -157,9 +157,12 @@ def _count_longer(frequent: Broadcast, frequent_pairs: Broadcast):
         at, (distinct, number) = at[good], np.unique(pairs[good], return_inverse=True)
         names = _joined(*(words.names.take(pa.array(side)) for side in _split(distinct)))
         three = np.flatnonzero(at[1:] == at[:-1] + 1)
-        found, n = np.unique(number[three] << 32 | words.ids[at[three] + 2], return_counts=True)
-        pair, last = _split(found)
-        yield _joined(names.take(pa.array(pair)), words.names.take(pa.array(last))), n
+        if frequent_triples is None:
+            found, n = np.unique(number[three] << 32 | words.ids[at[three] + 2], return_counts=True)
+            pair, last = _split(found)
+            yield _joined(names.take(pa.array(pair)), words.names.take(pa.array(last))), n
+            return
+        three = three[_marked(frequent_triples, _bits([hashes[words.ids[at[three] + i]] for i in range(3)]))]
         four = three[:-1][three[1:] == three[:-1] + 1]
         found, n = np.unique(number[four] << 32 | number[four + 2], return_counts=True)
         yield _joined(*(names.take(pa.array(side)) for side in _split(found))), n
@@ -174,15 +177,17 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     spaces. The phrase ``ALL_WORDS`` stands for all words of a language.
     """
 
+    phrase = F.substring_index("key", "\n", -1)  # no phrase has a line break
+    lang = F.expr("left(key, length(key) - length(phrase) - 1)")
+
     def counted(count, name: str) -> DataFrame:
-        return stored(
-            texts.mapInArrow(_by_language(count), COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | (F.col("phrase") == ALL_WORDS)),
-            name,
-        )
+        sums = texts.mapInArrow(_by_language(count), COUNTED).groupBy("key").agg(F.sum("n").alias("n")).withColumn("phrase", phrase)
+        return stored(sums.where((F.col("n") >= least) | (F.col("phrase") == ALL_WORDS)).select(lang.alias("lang"), "phrase", "n"), name)
 
     words = counted(_count_words, "words")
     frequent = frequent_table(words, 1)
     pairs = counted(_count_pairs(frequent), "word-pairs")
-    longer = counted(_count_longer(frequent, frequent_table(pairs, 2)), "phrases")
-    return words.union(pairs).union(longer)
+    frequent_pairs = frequent_table(pairs, 2)
+    triples = counted(_count_longer(frequent, frequent_pairs), "word-triples")
+    longest = counted(_count_longer(frequent, frequent_pairs, frequent_table(triples, 3)), "phrases")
+    return words.union(pairs).union(triples).union(longest)
