@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators import approx, as_of, feed_checks, measures, reports, time_intelligence, views
+from starmart.operators import approx, as_of, feed_checks, measures, overstatement, repairs, reports, time_intelligence, views
 from starmart.operators.dimensions import calendar_year_bounds as _calendar_year_bounds, dominant_year_bounds
 from starmart.operators.facts import transaction_detail as _transaction_detail
 from starmart.operators.keys import spread
@@ -27,14 +27,14 @@ from starmart.operators.quality import (
     collect_exceptions as _collect_exceptions,
     repeated_transaction_rule,
 )
-from starmart.plans import incremental, nightly
+from starmart.plans import incremental, nightly, summaries, traces
 from starmart.plans.constrained import load_constrained
 from starmart.plans.deliveries import DEFAULT_MAX_EXCEPTION_RATE, load_deliveries
 from starmart.plans.drill_through import lookup_transactions
 from starmart.plans.nightly import current_exceptions, current_model, current_run
 from starmart.plans.views import register_reporting_views as _register_views
 from starmart.sources.feed import feed_fingerprint, read_feed, read_table
-from starmart.sources.warehouse import warehouse_for
+from starmart.sources.warehouse import new_run_id, warehouse_for
 
 DEFAULT_SEGMENT_YEAR = 2024
 DEFAULT_REFRESH_SINCE = dt.datetime(2023, 1, 4, tzinfo=dt.timezone.utc)
@@ -658,3 +658,44 @@ def time_intelligence_by_category_month(spark: SparkSession, location: str) -> D
 def exception_trend_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Exception rows per rule and transaction month of the published model."""
     return reports.exception_trend_by_month(current_model(spark, location))
+
+
+def trace_exceptions_to_feed(spark: SparkSession, location: str) -> DataFrame:
+    """Each exception of the published model beside the delivered record that caused it."""
+    warehouse, run_id, _ = current_run(spark, location)
+    return traces.exceptions_with_records(warehouse, run_id)
+
+
+def quarterly_report_from_summaries(spark: SparkSession, location: str) -> DataFrame:
+    """Quarterly figures per category, distinct accounts and median amounts included, from monthly summaries alone."""
+    warehouse, run_id, _ = current_run(spark, location)
+    quarter = F.ceil(F.col("month") / 3).cast("int").alias("quarter")
+    return summaries.report_from_summaries(summaries.stored_summaries(warehouse, run_id), ["year", quarter, "category"]).select(
+        "year", "quarter", "category", "total_transactions", "net_revenue", "active_accounts", "median_amount"
+    )
+
+
+def revenue_overstatement_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Reported net revenue per month, split into latest, superseded, re-sent and multiplied amounts."""
+    feed = _feed(spark, location)
+    return overstatement.revenue_overstatement_by_month(feed.transactions, feed.accounts, feed.merchants)
+
+
+def repair_feed_records(spark: SparkSession, location: str) -> DataFrame:
+    """Store the feed with repaired account ids and dates, and a log of all repairs; return the repaired feed.
+
+    Its feed columns can be given to ``build_star_model`` in place of the delivered ones.
+    """
+    feed, warehouse, run_id = _feed(spark, location), warehouse_for(spark, location), new_run_id()
+    repaired = repairs.repair_feed_records(feed.transactions, feed.accounts)
+    warehouse.write_table(repaired, run_id, "repaired_feed")
+    stored = warehouse.read_table(run_id, "repaired_feed", repaired.schema)
+    warehouse.write_table(repairs.repair_log(stored), run_id, "repair_log")
+    return stored.drop("given_account_id", "given_txn_date")
+
+
+def stream_repeated_transactions(spark: SparkSession, location: str, landing: str, max_files: int | None = None) -> DataFrame:
+    """Store every landed delivery of a transaction that arrives more than once, however far apart."""
+    from starmart.streaming import repeats
+
+    return repeats.stream_repeats_load(spark, landing, _stream_target(spark, location, "repeats", landing), max_files)
