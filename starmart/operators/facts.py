@@ -12,7 +12,9 @@ from starmart import schemas
 from starmart.functions.amounts import is_refund_flag, signed_amount
 from starmart.functions.dates import date_key, parse_iso_date
 from starmart.model import StarModel
-from starmart.operators.keys import broadcast_if_small
+from starmart.operators.keys import BROADCAST_MAX_ROWS, broadcast_if_small
+
+FREQUENT_SHARE = 0.001
 
 
 def join_dimension(
@@ -41,9 +43,29 @@ def lookup_key(
     """Left join from a natural id to its surrogate key; a miss or a null id gives null.
 
     Ids match only when exactly equal, and an id repeated in the dimension
-    multiplies rows.
+    multiplies rows. A small dimension is broadcast, a large one joined by
+    :func:`join_around_frequent`.
+    """
+    keys = dim.select(natural, surrogate)
+    if dim_rows is None or dim_rows > BROADCAST_MAX_ROWS:
+        return join_around_frequent(df, keys, natural)
+    return join_dimension(df, keys, natural, dim_rows)
+
+
+def join_around_frequent(df: DataFrame, dim: DataFrame, key: str, share: float = FREQUENT_SHARE) -> DataFrame:
+    """Left join with a large dimension in which no frequent id is shuffled.
+
+    One pass over the key column finds every id that holds more than ``share``
+    of the rows, at most ``1 / share`` ids. Only their dimension rows are
+    broadcast, after they have been counted; rows with these ids or none stay
+    where they are. All others are shuffled, and no id among them is large.
     """
-    return join_dimension(df, dim.select(natural, surrogate), natural, dim_rows)
+    frequent = df.select(key).where(F.col(key).isNotNull()).freqItems([key], share).first()[0]
+    stays = F.col(key).isNull() | F.col(key).isin(frequent)
+    few = dim.where(F.col(key).isin(frequent))
+    if few.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
+        return join_dimension(df, dim, key, None)
+    return df.where(stays).join(F.broadcast(few), key, "left").unionByName(df.where(~stays).join(dim, key, "left"))
 
 
 def build_fact(
