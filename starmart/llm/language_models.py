@@ -33,11 +33,15 @@ UNKNOWN = "und"
 
 @cache
 def _letters() -> np.ndarray:
-    """For every code point, the 16 low bits of its lower-case letter, or a space."""
+    """For every code point, its lower-case letter in 16 bits, or a space.
+
+    Letters beyond 16 bits share the 6,400 codes for private use, which no letter has.
+    """
     table = np.full(0x110000, 32, np.uint64)
     for i in range(0x110000):
         if (c := chr(i)).isalpha():
-            table[i] = ord(c.lower()[0]) & 0xFFFF
+            code = ord(c.lower()[0])
+            table[i] = code if code < 0x10000 else 0xE000 + code % 6400
     return table
 
 
@@ -272,9 +276,9 @@ def calibrate(
 
     Scores all training texts. The limit leaves ``room`` bits, and once more
     the distance from the middle, for texts that the model has not learned
-    from. A model of fewer than ``few`` texts fits new ones less well than its
-    own and gets twice that room. A language that no training text is assigned
-    to takes the widest limit of the others.
+    from. A model of few texts fits new ones less well than its own, so that room
+    grows as texts get fewer and is doubled from ``few`` texts down. A language
+    that no training text is assigned to takes the widest limit of the others.
     """
     spread = (
         identify_languages(docs.where("text is not null and lang is not null"), models)
@@ -287,7 +291,7 @@ def calibrate(
     limits = {}
     for row in spread.collect():
         middle, high = row["at"]
-        limits[row["lang_pred"]] = high + (high - middle) + (room if row["texts"] >= few else 2 * room)
+        limits[row["lang_pred"]] = high + (high - middle) + room * (1 + min(1, few / row["texts"]))
     for lang, model in models.items():
         model.limit = limits.get(lang, max(limits.values(), default=float("inf")))
     return models

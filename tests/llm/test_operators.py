@@ -146,6 +146,20 @@ def test_languages_are_told_apart_on_held_out_texts(docs, texts):
     assert {r["lang_pred"] for r in language_models.identify_languages(docs, language_models.learn(docs.limit(0))).collect()} == {"und"}
 
 
+def test_letters_beyond_16_bits_are_letters(spark, docs):
+    """U+20020 and U+10020 end in the same 16 bits as a space."""
+    odd = spark.createDataFrame([(1, "\U00020020"), (2, "\U00020020\U00020021 " * 9), (3, "\U0001F600 1 "), (4, "\U00010420")], "doc_id long, text string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language_models.identify_languages(odd, language_models.learn(docs)).collect()}
+    assert got[3] == "und" and "und" not in (got[1], got[2], got[4])
+
+
+def test_language_stage_keeps_documents_without_an_id(spark, docs, texts):
+    rows = [(None, texts[1], "a"), (None, texts[21], "b"), (7, texts[2], "a"), (7, texts[2], "a"), (8, None, None), (9, "123", "a")]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.language(spark, odd, "").collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["7", "7", "None", "None"]
+
+
 def test_language_model_shares_sum_to_one(docs):
     model = language_models.learn(docs)["a"]
     context = np.uint64(ord("t") << 32 | ord("h") << 16 | ord("e"))
