@@ -19,8 +19,13 @@ from starmart.llm.word_tokens import tokenizer_file
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ids were chosen."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents whose ids were chosen.
+
+    Documents that share an id share its verdict, and so do those without one:
+    they stay if any of them was chosen.
+    """
+    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
 
 
 def quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
