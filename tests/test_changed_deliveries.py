@@ -13,6 +13,7 @@ from starmart.operators.repairs import repair_feed_records, repair_log
 from starmart.plans import nightly, summaries
 from starmart.plans.imperfect import load_imperfect
 from starmart.plans.key_map import KeyMap
+from starmart.plans.traces import exceptions_with_records
 from starmart.sources.feed import Feed
 from starmart.sources.warehouse import warehouse_for
 from starmart.streaming.feed_stream import StreamTarget
@@ -35,7 +36,7 @@ def test_keys_never_change_once_given(spark, fresh_warehouse):
     assert build("four") == second
 
 
-def test_exceptions_stand_beside_their_own_record(spark, data_dir, fresh_warehouse):
+def test_exceptions_stand_beside_their_own_record(spark, fresh_warehouse):
     """A transaction made up for the test: delivered three times, twice alike, with one good delivery."""
     feed = golden_feed(spark)
     later = LOADED + dt.timedelta(days=1)
@@ -44,8 +45,6 @@ def test_exceptions_stand_beside_their_own_record(spark, data_dir, fresh_warehou
     feed = Feed(feed.accounts.union(feed.accounts.where("account_id = 'A1'")), feed.merchants, transactions)
     warehouse = warehouse_for(spark, "traces")
     run_id = nightly.nightly_refresh(feed, warehouse).build.run_id
-    from starmart.plans.traces import exceptions_with_records
-
     got = exceptions_with_records(warehouse, run_id).collect()
     own = [tuple(r) for r in got if r["transaction_id"] == "R"]
     assert len(own) == 4 and {(r[1], r[4], r[7]) for r in own} == {("orphan_merchant", 99, None)}
