@@ -11,6 +11,9 @@ still enter the first k.
 Work is dealt in blocks: a row of the approximation file holds up to
 ``BLOCK_ROWS`` vectors, a row of queries up to ``QUERY_ROWS``, and every query
 block meets every vector block once through an equality join on a group number.
+Vector blocks are dealt over the groups and query blocks copied into each. The
+number of groups depends on the cores alone, so the copies grow with the queries
+only, and they are always shuffled: together they may exceed any one machine.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ QUERY_ROWS = 256
 CELLS = 256
 LARGEST = 2.0**63 - 1024  # the largest double below the end of 64-bit integers
 READ_AT_ONCE = 64
+GROUPS_PER_CORE = 4
 
 BLOCK_SCHEMA = (
     "block long, rows int, dims int, low double, step double, ids binary, cells binary, vectors binary"
@@ -216,23 +220,20 @@ def top_k(
         ),
         "vector-queries",
     )
-    groups = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    groups = GROUPS_PER_CORE * spark.sparkContext.defaultParallelism
     # Blocks are dealt in turn: by their task and their place in it, which make up this id.
     place = F.monotonically_increasing_id()
     turn = F.shiftright(place, 33) + place.bitwiseAND((1 << 33) - 1)
     dealt = file.withColumn("group", F.pmod(turn, F.lit(groups)).cast("int"))
-    everywhere = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     cells = dealt.select("group", "rows", "dims", "low", "step", "ids", "cells")
-    sure = everywhere.join(cells, "group").mapInArrow(_sure_scores(k), "query_id long, bound double")
+    sure = _meet(cells, asked, groups).mapInArrow(_sure_scores(k), "query_id long, bound double")
     order = Window.partitionBy("query_id").orderBy(F.desc("bound"))
     least = (
         sure.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k)
         .groupBy("query_id").agg(F.when(F.count("*") == k, F.min("bound")).otherwise(F.lit(float("-inf"))).alias("least"))
     )
-    bounded = _with_least(asked, least)
-    everywhere = bounded.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    exact = everywhere.join(dealt, "group").mapInArrow(_best_exact(k), "query_id long, vec_id long, score long")
+    exact = _meet(dealt, _with_least(asked, least), groups).mapInArrow(_best_exact(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         exact.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -240,6 +241,16 @@ def top_k(
     )
 
 
+def _meet(blocks: DataFrame, asked: DataFrame, groups: int) -> DataFrame:
+    """Every vector block beside every query block.
+
+    Spark's size estimate of the copied query blocks leaves out the copying, so
+    without the hint it would collect them on the driver to broadcast them.
+    """
+    everywhere = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return blocks.hint("merge").join(everywhere, "group")
+
+
 def _with_least(asked: DataFrame, least: DataFrame) -> DataFrame:
     """Query blocks with, in the order of their ids, the score that each query's kth result reaches."""
 

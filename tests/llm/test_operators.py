@@ -68,6 +68,14 @@ def test_nearest_vectors_equal_a_full_comparison(spark):
     assert vector_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_copies_of_query_vectors_are_never_broadcast(spark):
+    vectors = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    found = vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=3)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    meetings = [line for line in plan.splitlines() if "Join" in line and "[group#" in line]
+    assert len(meetings) == 2 and all("SortMergeJoin" in line for line in meetings), meetings
+
+
 def test_no_link_is_lost_where_many_documents_are_alike(spark):
     """Pairs of texts made up for the test that share half of their words with all others, but only each other are linked."""
     draw, common, rows = random.Random(8), " ".join(f"c{i}" for i in range(120)), []
