@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +24,21 @@ def parse_txn_dates(transactions: DataFrame) -> DataFrame:
 
 
 def feed_profile(transactions: DataFrame) -> DataFrame:
-    """Per feed column: rows, nulls and distinct non-null values, in one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for i, c in enumerate(FEED_COLUMNS):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-    stats = transactions.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("row_count").alias("row_count"),
-            F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
-        )
-        for i, c in enumerate(FEED_COLUMNS)
-    ])
-    return stats.select(F.inline(rows))
+    """Per feed column: rows, nulls and distinct non-null values.
+
+    Every column is read and reduced to its values on its own, so a task never
+    holds the values of several columns. Counting them all in one aggregate
+    would copy each row once per column.
+    """
+    profiles = []
+    for c in FEED_COLUMNS:
+        values = transactions.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        profiles.append(values.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        ).select(F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count"))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def repeated_feed_records(transactions: DataFrame) -> DataFrame:
