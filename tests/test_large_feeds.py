@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.sql import functions as F
+
 from starmart.operators import feed_checks
+from starmart.operators.keys import deal_for_sorting
+from starmart.plans import nightly
 from starmart.schemas import TXN_FEED
+from starmart.sources.feed import read_feed
+from starmart.sources.warehouse import warehouse_for
 
 
 def test_profile_counts_each_column_on_its_own(spark):
@@ -17,3 +25,14 @@ def test_profile_counts_each_column_on_its_own(spark):
     ]
     empty = feed_checks.feed_profile(spark.createDataFrame([], TXN_FEED)).collect()
     assert [tuple(r)[1:] for r in empty] == [(0, 0, 0)] * 7
+
+
+def test_fact_is_sorted_in_bounded_portions(spark, data_dir, fresh_warehouse, monkeypatch):
+    monkeypatch.setattr(nightly, "deal_for_sorting", partial(deal_for_sorting, at_once=500))
+    location = f"{data_dir}/sf0.001"
+    warehouse = warehouse_for(spark, location)
+    built = nightly.build_star_model(read_feed(spark, location), warehouse, publish=False)
+    rows, fact = built.row_counts["fact_transaction"], warehouse.read_model(built.run_id).fact_transaction
+    in_files = [r["count"] for r in fact.groupBy(F.input_file_name()).count().collect()]
+    assert sum(in_files) == rows > 2000
+    assert max(in_files) < 750
