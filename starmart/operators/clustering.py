@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 8  # each key is divided into 2**BITS ranges
 
 
-def _range_of(key: str, cuts: Sequence[int]) -> Column:
-    """The number of cuts up to a key's value; 0 for null."""
-    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(key))), F.lit(0)) if cuts else F.lit(0)
+def _with_ranges(df: DataFrame, cuts: dict[str, Sequence[int]]) -> DataFrame:
+    """Add ``_range_<key>``, the number of cuts up to a key's value (0 for null), for every key.
+
+    The sorted cuts are searched by halves, all keys at once: ``BITS`` comparisons a key.
+    """
+    arrays = {key: F.array(*map(F.lit, values)) for key, values in cuts.items() if values}
+    df = df.withColumns({f"_range_{key}": F.lit(0) for key in cuts})
+    for bit in reversed(range(BITS)):
+        df = df.withColumns({
+            f"_range_{key}": F.col(f"_range_{key}")
+            + F.when(F.get(values, F.col(f"_range_{key}") + ((1 << bit) - 1)) <= F.col(key), 1 << bit).otherwise(0)
+            for key, values in arrays.items()
+        }) if arrays else df
+    return df
 
 
 def cluster_by_keys(df: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
@@ -26,12 +37,12 @@ def cluster_by_keys(df: DataFrame, keys: Sequence[str], files: int | None = None
     """
     shares = F.array(*[F.lit(i / 2**BITS) for i in range(1, 2**BITS)])
     cuts = df.agg(*[F.percentile_approx(k, shares, 10_000).alias(k) for k in keys]).first()
-    ranges = [_range_of(k, sorted(set(cuts[k] or []))) for k in keys]
+    ranged = _with_ranges(df, {k: sorted(set(cuts[k] or [])) for k in keys})
     order = F.lit(0)
     for bit in range(BITS):
-        for place, number in enumerate(ranges):
+        for place, number in enumerate(F.col(f"_range_{k}") for k in keys):
             order = order + F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), bit * len(keys) + place)
     by = ["_order", *keys]
-    placed = df.withColumn("_order", order)
+    placed = ranged.select(*df.columns, order.alias("_order"))
     spread = placed.repartitionByRange(files, *by) if files else placed.repartitionByRange(*by)
     return spread.sortWithinPartitions(*by).drop("_order")

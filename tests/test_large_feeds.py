@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from starmart.operators import feed_checks
+from starmart.operators.clustering import cluster_by_keys
 from starmart.operators.keys import deal_for_sorting
 from starmart.plans import nightly
 from starmart.schemas import TXN_FEED
@@ -36,3 +37,12 @@ def test_fact_is_sorted_in_bounded_portions(spark, data_dir, fresh_warehouse, mo
     in_files = [r["count"] for r in fact.groupBy(F.input_file_name()).count().collect()]
     assert sum(in_files) == rows > 2000
     assert max(in_files) < 750
+
+
+def test_rows_are_placed_by_searching_the_ranges(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 7 > 0, F.col("id") % 3000).alias("a"), (F.col("id") % 11).alias("b"))
+    clustered = cluster_by_keys(df, ["a", "b"], 16)
+    assert "lambda" not in clustered._jdf.queryExecution().optimizedPlan().toString()  # which would compare every row with every range
+    assert clustered.exceptAll(df).isEmpty() and clustered.count() == df.count()
+    spans = clustered.groupBy(F.spark_partition_id()).agg((F.max("a") - F.min("a")).alias("a"), (F.max("b") - F.min("b")).alias("b"))
+    assert spans.agg(F.avg("a")).first()[0] < 1500
