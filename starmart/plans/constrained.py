@@ -18,6 +18,7 @@ from starmart.operators.dimensions import (
     dominant_year_bounds,
 )
 from starmart.operators.facts import build_fact
+from starmart.operators.keys import deal_for_sorting
 from starmart.operators.feed_checks import latest_versions
 from starmart.operators.quality import LENGTH_LIMITS, check_constraints
 from starmart.sources.feed import Feed
@@ -86,6 +87,7 @@ def load_constrained(feed: Feed, warehouse: Warehouse, min_share: float = DEFAUL
     dim_account, account_rows = build_dim_account(accounts)
     dim_merchant, merchant_rows = build_dim_merchant(merchants)
     date_rows = warehouse.write_table(build_dim_date(warehouse.spark, years), run_id, "dim_date")
+    written_rows = {}
     for name, rows in {
         "dim_account": dim_account,
         "dim_merchant": dim_merchant,
@@ -93,7 +95,7 @@ def load_constrained(feed: Feed, warehouse: Warehouse, min_share: float = DEFAUL
         "rejected_merchants": rejected_merchants,
         "checked_transactions": checked_transactions(feed.transactions, years),
     }.items():
-        warehouse.write_table(rows, run_id, name)
+        written_rows[name] = warehouse.write_table(rows, run_id, name)
 
     dim_account = warehouse.read_table(run_id, "dim_account", schemas.DIM_ACCOUNT)
     dim_merchant = warehouse.read_table(run_id, "dim_merchant", schemas.DIM_MERCHANT)
@@ -101,6 +103,7 @@ def load_constrained(feed: Feed, warehouse: Warehouse, min_share: float = DEFAUL
     warehouse.write_table(checked.where(F.size("constraints") > 0), run_id, "rejected_transactions")
     accepted = checked.where(F.size("constraints") == 0)
     fact = build_fact(accepted, dim_account, dim_merchant, account_rows, merchant_rows)
+    fact = deal_for_sorting(fact, checked, written_rows["checked_transactions"])
     fact_rows = warehouse.write_table(fact, run_id, "fact_transaction", sort_within=["date_key"])
 
     written = StarModel(

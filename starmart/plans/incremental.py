@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.dimensions import build_dim_date, dominant_years, year_counts
 from starmart.operators.facts import build_fact
-from starmart.operators.keys import spread
+from starmart.operators.keys import deal_for_sorting, spread
 from starmart.operators.quality import STANDARD_RULES, Rule, collect_exceptions
 from starmart.plans.upsert import loaded_between
 from starmart.sources.warehouse import EXCEPTIONS, Warehouse, new_run_id
@@ -97,6 +97,7 @@ def add_deliveries(
         return run_id, changes
     fresh = warehouse.read_table(new, "stg_transactions", schemas.STG_TRANSACTIONS)
     fact = build_fact(fresh, model.dim_account, model.dim_merchant, model.account_rows, model.merchant_rows)
+    fact = deal_for_sorting(fact, fresh, staged["rows"])
     fact_rows = warehouse.write_table(fact, new, "fact_transaction", sort_within=["date_key"])
     fact = warehouse.read_table(new, "fact_transaction", schemas.FACT_TRANSACTION)
 
